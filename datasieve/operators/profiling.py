@@ -11,7 +11,7 @@ from ..functions.parsing import is_datetime, parse_number
 from .verdicts import value_counts
 
 PAD_PATTERN = r"\A\s|\s\z"
-INTEGER_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
+INTEGER_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def infer_schema(df: DataFrame, table_name: str, columns: Sequence[str] | None =
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         col = F.col(c).cast("string")
-        as_long = F.when(col.rlike(INTEGER_PATTERN), F.trim(col).try_cast("bigint"))
+        as_long = F.regexp_extract(col, INTEGER_PATTERN, 1).try_cast("bigint")
         aggs += [
             F.count(col).alias(f"_nn{i}"),
             F.count(as_long).alias(f"_l{i}"),

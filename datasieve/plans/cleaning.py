@@ -13,6 +13,9 @@ from .. import contracts as C
 from ..contracts import Check, Contract
 from ..functions import rules as R
 from ..functions.parsing import month_key
+from ..functions.rule_sql import (
+    clean_sql, datetime_ok_sql, failed_columns_sql, keep_sql, rule_sql, value_verdicts_sql,
+)
 from ..operators import cleaning
 from ..operators.verdicts import union_frames, value_verdicts
 from ..sources.tables import read_contract_table
@@ -203,3 +206,74 @@ def remove_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_contract_table(spark, tables_dir, C.ORDERS)
     items = read_contract_table(spark, tables_dir, C.ORDER_ITEMS)
     return cleaning.remove_rejects(items, orders.where(~C.ORDERS.keep()), "order_id")
+
+
+# -- the same jobs in SQL, over the raw tables registered as views -------------
+
+CLEAN_CUSTOMERS_SQL = clean_sql(C.CUSTOMERS)
+CLEAN_CUSTOMERS_WITH_ZIP_SQL = clean_sql(C.CUSTOMERS_WITH_ZIP, "shop_customers")
+CLEAN_ORDERS_SQL = clean_sql(C.ORDERS)
+CLEAN_ORDER_ITEMS_SQL = clean_sql(C.ORDER_ITEMS)
+CLEAN_PAYMENTS_SQL = clean_sql(C.PAYMENTS)
+CLEAN_REVIEWS_SQL = clean_sql(C.REVIEWS)
+CLEAN_PRODUCTS_SQL = clean_sql(C.PRODUCTS)
+CLEAN_SELLERS_SQL = clean_sql(C.SELLERS)
+CLEAN_GEOLOCATION_SQL = clean_sql(C.GEOLOCATION)
+
+MONTHLY_VALID_ORDERS_SQL = (
+    "SELECT order_purchase_month_and_year, count(*) AS orders "
+    f"FROM ({CLEAN_ORDERS_SQL}) GROUP BY order_purchase_month_and_year"
+)
+
+PURCHASE_MONTH_SQL = (
+    "SELECT order_id, order_purchase_timestamp, "
+    f"CASE WHEN {datetime_ok_sql('order_purchase_timestamp')} "
+    "THEN substr(order_purchase_timestamp, 1, 7) END AS order_purchase_month_and_year "
+    "FROM shop_orders"
+)
+
+
+def _verdicts_sql(rule_name: str) -> str:
+    return " UNION ALL ".join(
+        value_verdicts_sql(con.table, [(chk.column, rule_name) for chk in checks])
+        for con, checks in _checked(rule_name, C.CONTRACTS)
+    )
+
+
+RULE_ID32_SQL = _verdicts_sql("id32")
+RULE_DATETIME_SQL = _verdicts_sql("datetime")
+RULE_MONEY_SQL = _verdicts_sql("money")
+RULE_POSITIVE_INT_SQL = _verdicts_sql("positive_int")
+RULE_STATE_SQL = _verdicts_sql("state")
+RULE_COORDINATE_SQL = _verdicts_sql("coordinate")
+RULE_CATEGORY_SQL = _verdicts_sql("category")
+RULE_ORDER_STATUS_SQL = _verdicts_sql("order_status")
+RULE_PAYMENT_TYPE_SQL = _verdicts_sql("payment_type")
+RULE_SCORE_SQL = _verdicts_sql("score")
+RULE_ZIP_SQL = " UNION ALL ".join(
+    value_verdicts_sql(con.table, [(col, "zip")]) for con, col in ZIP_COLUMNS)
+
+_ORDER_COLS = ", ".join(C.ORDERS.columns)
+
+RULE_SPLIT_SQL = (
+    f"SELECT {_ORDER_COLS}, CASE WHEN {rule_sql('order_status', 'order_status')} "
+    "THEN 'valid' ELSE 'invalid' END AS branch FROM shop_orders WHERE order_status IS NOT NULL"
+)
+
+REJECTS_UNION_SQL = " UNION ALL ".join(
+    f"SELECT {_ORDER_COLS}, '{chk.column}' AS failed_column, '{chk.rule.name}' AS rule "
+    f"FROM shop_orders WHERE NOT {rule_sql(chk.rule.name, chk.column)}"
+    for chk in C.ORDERS.checks
+)
+
+REJECTS_DEDUP_SQL = (
+    f"SELECT {_ORDER_COLS}, {failed_columns_sql(C.ORDERS)} AS failed_columns, "
+    f"CAST(len({failed_columns_sql(C.ORDERS)}) AS BIGINT) AS n_failed "
+    f"FROM shop_orders WHERE NOT ({keep_sql(C.ORDERS)})"
+)
+
+REMOVE_REJECTS_SQL = (
+    "SELECT i.* FROM shop_order_items i WHERE i.order_id IS NULL OR i.order_id NOT IN "
+    f"(SELECT order_id FROM shop_orders WHERE NOT ({keep_sql(C.ORDERS)}) "
+    "AND order_id IS NOT NULL)"
+)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import contracts as C
 from ..functions.parsing import month_key, parse_number
+from ..functions.rule_sql import (
+    datetime_ok_sql, failed_columns_sql, keep_sql, number_sql, rule_sql,
+)
 from ..operators import profiling, quality
 from ..operators.verdicts import rule_report as _rule_report
 from ..operators.verdicts import union_frames, value_verdicts
@@ -247,3 +250,172 @@ def threshold_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     limits = spark.createDataFrame(
         limit_rows, "table_name string, metric string, threshold double, bound string")
     return quality.check_thresholds(metrics, limits)
+
+
+# -- the same reports in SQL, over the raw tables registered as views -----------
+
+def _union(parts) -> str:
+    return " UNION ALL ".join(parts)
+
+
+def _rule_report_part(con, chk) -> str:
+    c = chk.column
+    valid = f"count_if({c} IS NOT NULL AND {rule_sql(chk.rule.name, c)})"
+    skipped = f"count_if({c} IS NULL)" if chk.rule.skip_null else "0"
+    return (
+        f"SELECT '{con.table}' AS table_name, '{c}' AS column_name, '{chk.rule.name}' AS rule, "
+        f"count(*) AS total, CAST({valid} AS BIGINT) AS valid, "
+        f"CAST(count(*) - {valid} - {skipped} AS BIGINT) AS invalid, "
+        f"CAST({skipped} AS BIGINT) AS null_skipped FROM {con.table}"
+    )
+
+
+RULE_REPORT_SQL = (
+    "SELECT *, CASE WHEN total = 0 THEN 0.0 ELSE round(100.0 * valid / total, 2) END AS valid_pct, "
+    "CASE WHEN total = 0 THEN 0.0 ELSE round(100.0 * invalid / total, 2) END AS invalid_pct "
+    "FROM (" + _union(_rule_report_part(con, chk) for con in C.CONTRACTS for chk in con.checks)
+    + ")"
+)
+
+ROW_ACCOUNTING_SQL = "SELECT table_name, rows_in, rows_out, rows_in - rows_out AS rows_dropped FROM (" + _union(
+    f"SELECT '{con.table}' AS table_name, count(*) AS rows_in, "
+    f"CAST(count_if({keep_sql(con)}) AS BIGINT) AS rows_out FROM {con.table}"
+    for con in C.CONTRACTS
+) + ")"
+
+_THRESHOLD_CASE = "CASE table_name " + " ".join(
+    f"WHEN '{t}' THEN {th}" for t, th in THRESHOLDS.items()) + " END"
+
+QUALITY_GATE_SQL = (
+    "SELECT table_name, rows_in, rows_out, "
+    "CASE WHEN rows_in = 0 THEN 0.0 ELSE round_even(100.0 * rows_out / rows_in, 2) END AS valid_pct, "
+    f"CAST({_THRESHOLD_CASE} AS DOUBLE) AS threshold, "
+    "CASE WHEN rows_in = 0 THEN 'empty' WHEN rows_out = 0 THEN 'all_invalid' "
+    f"WHEN rows_out * 100.0 < {_THRESHOLD_CASE} * rows_in THEN 'below_threshold' "
+    f"ELSE 'passed' END AS gate FROM ({ROW_ACCOUNTING_SQL})"
+)
+
+DROP_RATE_CHECK_SQL = (
+    "SELECT table_name, rows_in, rows_dropped, "
+    "CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_dropped / rows_in END AS drop_pct, "
+    "20.0 AS \"limit\", "
+    "(CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_dropped / rows_in END) <= 20.0 AS passed "
+    f"FROM ({ROW_ACCOUNTING_SQL})"
+)
+
+NULL_RATE_CHECK_SQL = (
+    "SELECT table_name, column_name, rows, nulls, "
+    "CASE WHEN rows = 0 THEN 0.0 ELSE 100.0 * nulls / rows END AS null_pct, critical, "
+    "CASE WHEN critical THEN 5.0 ELSE 30.0 END AS \"limit\", "
+    "(CASE WHEN rows = 0 THEN 0.0 ELSE 100.0 * nulls / rows END) "
+    "<= (CASE WHEN critical THEN 5.0 ELSE 30.0 END) AS passed FROM ("
+    + _union(
+        f"SELECT '{con.table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+        f"CAST(count_if({c} IS NULL) AS BIGINT) AS nulls, {str(c in con.identifiers).lower()} "
+        f"AS critical FROM {con.table}"
+        for con in C.CONTRACTS for c in con.columns)
+    + ")"
+)
+
+DUPLICATE_RATE_CHECK_SQL = (
+    "SELECT table_name, key_columns, rows, distinct_keys, rows - distinct_keys AS duplicate_rows, "
+    "CASE WHEN rows = 0 THEN 0.0 ELSE 100.0 * (rows - distinct_keys) / rows END AS duplicate_pct, "
+    "(CASE WHEN rows = 0 THEN 0.0 ELSE 100.0 * (rows - distinct_keys) / rows END) <= 1.0 AS passed "
+    "FROM (" + _union(
+        f"SELECT '{con.table}' AS table_name, "
+        f"[{', '.join(repr(k) for k in con.business_key)}] AS key_columns, "
+        f"(SELECT count(*) FROM {con.table}) AS rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(con.business_key)} FROM {con.table})) "
+        "AS distinct_keys"
+        for con in C.CONTRACTS)
+    + ")"
+)
+
+REJECT_REASONS_SQL = _union(
+    f"SELECT '{con.table}' AS table_name, {failed_columns_sql(con)} AS signature, count(*) AS rows "
+    f"FROM {con.table} WHERE NOT ({keep_sql(con)}) GROUP BY ALL"
+    for con in C.CONTRACTS
+)
+
+QUALITY_BY_MONTH_SQL = (
+    "SELECT month, count(*) AS rows, CAST(count_if(k) AS BIGINT) AS kept, "
+    "CAST(count(*) - count_if(k) AS BIGINT) AS rejected, "
+    "round_even(100.0 * count_if(k) / count(*), 2) AS valid_pct FROM ("
+    f"SELECT CASE WHEN {datetime_ok_sql('order_purchase_timestamp')} "
+    "THEN substr(order_purchase_timestamp, 1, 7) END AS month, "
+    f"{keep_sql(C.ORDERS)} AS k FROM shop_orders) GROUP BY month"
+)
+
+
+def _range_sql(table: str, column: str, value: str, low: str, high: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"CAST(count_if(v IS NOT NULL AND v BETWEEN {low} AND {high}) AS BIGINT) AS in_range, "
+        f"CAST(count_if(v IS NOT NULL AND NOT (v BETWEEN {low} AND {high})) AS BIGINT) "
+        "AS out_of_range, CAST(count_if(v IS NULL) AS BIGINT) AS unparsable "
+        f"FROM (SELECT {value} AS v FROM {table})"
+    )
+
+
+RULE_RANGE_SQL = _union([
+    _range_sql("shop_orders", "order_purchase_timestamp",
+               f"CASE WHEN {datetime_ok_sql('order_purchase_timestamp')} "
+               "THEN CAST(substr(order_purchase_timestamp, 1, 10) AS DATE) END",
+               f"DATE '{ORDER_PERIOD[0]}'", f"DATE '{ORDER_PERIOD[1]}'"),
+    _range_sql("shop_order_items", "price", number_sql("price"), "0", "1000000"),
+    _range_sql("shop_order_items", "freight_value", number_sql("freight_value"), "0", "10000"),
+])
+
+ORPHAN_CHECK_SQL = _union(
+    f"SELECT '{child.table}' AS child_table, '{ccol}' AS child_column, "
+    f"'{parent.table}' AS parent_table, count(*) AS child_rows, "
+    f"CAST(count_if({ccol} IS NULL) AS BIGINT) AS null_keys, "
+    f"CAST(count_if({ccol} IS NOT NULL AND {ccol} NOT IN "
+    f"(SELECT {pcol} FROM {parent.table} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS orphan_rows, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count_if({ccol} IS NOT NULL AND {ccol} NOT IN "
+    f"(SELECT {pcol} FROM {parent.table} WHERE {pcol} IS NOT NULL)) / count(*) END AS orphan_pct "
+    f"FROM {child.table}"
+    for child, ccol, parent, pcol in RELATIONS
+)
+
+CASCADE_REJECTS_SQL = _union(
+    f"SELECT '{child.table}' AS table_name, count(*) AS rows_in, "
+    "CAST(count_if(s.good) AS BIGINT) AS kept, "
+    "CAST(count_if(NOT s.good) AS BIGINT) AS dropped_rejected, "
+    "CAST(count_if(s.good IS NULL) AS BIGINT) AS dropped_missing "
+    f"FROM {child.table} c LEFT JOIN (SELECT order_id, bool_or({keep_sql(C.ORDERS)}) AS good "
+    "FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id) s ON c.order_id = s.order_id"
+    for child in CASCADE_CHILDREN
+)
+
+COLUMN_PROFILE_SQL = _union(
+    f"SELECT '{con.table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS nulls, CAST(count_if({c} = '') AS BIGINT) AS empty, "
+    f"CAST(count_if({c} <> '' AND regexp_matches({c}, '^\\s|\\s$')) AS BIGINT) AS padded, "
+    f"count(DISTINCT {c}) AS distinct_values, CAST(min(length({c})) AS INTEGER) AS min_length, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {con.table}"
+    for con in C.CONTRACTS for c in con.columns
+)
+
+DUPLICATE_KEYS_SQL = _union(
+    f"SELECT '{con.table}' AS table_name, o.k AS key_value, o.occurrences, v.versions FROM "
+    f"(SELECT {key} AS k, count(*) AS occurrences FROM {con.table} WHERE {key} IS NOT NULL "
+    "GROUP BY 1 HAVING count(*) > 1) o JOIN "
+    f"(SELECT {key} AS k, count(*) AS versions FROM (SELECT DISTINCT * FROM {con.table}) "
+    "GROUP BY 1) v ON o.k = v.k"
+    for con, key in DUPLICATE_KEY_TABLES
+)
+
+SCHEMA_INFERENCE_SQL = (
+    "SELECT *, CASE WHEN non_null = 0 THEN 'string' WHEN as_bigint = non_null THEN 'bigint' "
+    "WHEN as_double = non_null THEN 'double' WHEN as_timestamp = non_null THEN 'timestamp_ntz' "
+    "ELSE 'string' END AS inferred_type FROM (" + _union(
+    f"SELECT '{con.table}' AS table_name, count(*) AS rows, '{c}' AS column_name, "
+    f"count({c}) AS non_null, "
+    f"count(TRY_CAST(regexp_extract({c}, '\\A\\s*([+-]?[0-9]+)\\s*\\z', 1) AS BIGINT)) "
+    "AS as_bigint, "
+    f"count({number_sql(c)}) AS as_double, "
+    f"CAST(count_if({datetime_ok_sql(c)}) AS BIGINT) AS as_timestamp FROM {con.table}"
+    for con in C.CONTRACTS for c in con.columns
+) + ")"
+)
