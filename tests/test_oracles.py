@@ -3,6 +3,7 @@
 import pytest
 
 from datasieve.plans import cleaning as CL
+from datasieve.plans import files as FL
 from datasieve.plans import reports as RP
 
 from .oracle import assert_same, duck_connection
@@ -48,6 +49,12 @@ CASES = [
     (RP.column_profile, RP.COLUMN_PROFILE_SQL),
     (RP.duplicate_keys, RP.DUPLICATE_KEYS_SQL),
     (RP.schema_inference, RP.SCHEMA_INFERENCE_SQL),
+    (FL.file_list, FL.FILE_LIST_SQL),
+    (FL.file_inventory, FL.FILE_INVENTORY_SQL),
+    (FL.file_lookup, FL.FILE_LOOKUP_SQL),
+    (FL.file_routing, FL.FILE_ROUTING_SQL),
+    (FL.folder_stats, FL.FOLDER_STATS_SQL),
+    (FL.folder_stats_by_prefix, FL.FOLDER_STATS_BY_PREFIX_SQL),
 ]
 
 
