@@ -18,6 +18,7 @@ from ..functions.rule_sql import (
 from ..operators import profiling, quality
 from ..operators.verdicts import rule_report as _rule_report
 from ..operators.verdicts import union_frames, value_verdicts
+from ..session import work_dir
 from ..sources.tables import read_contract_table
 
 THRESHOLDS = {c.table: c.threshold for c in C.CONTRACTS}
@@ -130,13 +131,13 @@ def cascade_frames(spark: SparkSession, tables_dir: str):
 def cascade_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Child rows of rejected or missing orders dropped and accounted for.
 
-    When ``output_dir`` is given, the kept rows of each child table are
-    written there as Parquet, one folder per table.
+    The kept rows of each child table are written as Parquet, one folder per
+    table, under ``output_dir`` (a fresh work folder by default).
     """
     counts, kept = cascade_frames(spark, tables_dir)
-    if output_dir is not None:
-        for table, df in kept.items():
-            df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{table}")
+    output_dir = output_dir or work_dir(spark, "cascade")
+    for table, df in kept.items():
+        df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{table}")
     return counts
 
 

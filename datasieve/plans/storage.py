@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import contracts as C
 from ..operators import cleaning
-from ..operators.upsert import merge
+from ..operators.upsert import latest_per_key, merge
 from ..session import work_dir
 from ..sources.sinks import read_parquet, write_parquet, write_quarantine
 from ..sources.tables import conform, read_contract_table, read_table, table_path
@@ -63,23 +63,64 @@ ORDER_RANKING = (
 )
 
 
-def upsert_orders(spark: SparkSession, target_path: str, updates: DataFrame) -> DataFrame:
-    """Merge cleaned orders into the Parquet target at ``target_path`` by order id.
+def published_text_schema(contract):
+    """Text schema of a contract's output columns (declared plus derived)."""
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField(c, T.StringType(), True)
+                         for c in contract.output_columns()])
 
-    The merged result is checkpointed to the shared checkpoint folder before
-    the target is overwritten, which cuts its lineage to the old target files.
-    Returns the new target, read back.
-    """
-    target = None
+
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        target = spark.read.parquet(target_path)
+        return spark.read.parquet(path)
     except Exception as exc:  # a target that does not exist yet starts empty
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    merged = merge(target, updates, "order_id", [F.col(c) for c in ORDER_RANKING])
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def upsert_into(spark: SparkSession, target_path: str, updates: DataFrame, key: str,
+                ranking, partition_by: str | None = None) -> None:
+    """Merge ``updates`` into the Parquet table at ``target_path`` by ``key``.
+
+    With ``partition_by``, only the partitions the updates touch are read,
+    merged and replaced (dynamic partition overwrite): those holding an
+    incoming row and those holding an existing version of an incoming key.
+    The list of touched partition values is the only thing collected. The
+    merged rows are checkpointed to the shared checkpoint folder first, which
+    cuts their lineage to the files being replaced.
+    """
+    best = latest_per_key(updates, key, ranking)
+    existing = _read_if_exists(spark, target_path)
+    writer_opts = {"compression": "snappy"}
+    if existing is None:
+        merged = best
+        mode_opts = {"partitionOverwriteMode": "static"}
+    elif partition_by is None:
+        merged = merge(existing, best, key, ranking)
+        mode_opts = {"partitionOverwriteMode": "static"}
+    else:
+        holding = (existing.select(key, partition_by)
+                   .join(best.select(key), key, "left_semi").select(partition_by))
+        touched = [r[0] for r in best.select(partition_by).union(holding).distinct().collect()]
+        values = [v for v in touched if v is not None]
+        cond = F.col(partition_by).isin(values)
+        if len(values) < len(touched):
+            cond = cond | F.col(partition_by).isNull()
+        merged = merge(existing.where(cond), best, key, ranking)
+        mode_opts = {"partitionOverwriteMode": "dynamic"}
     merged = merged.checkpoint(eager=True)
-    write_parquet(merged, target_path)
-    return spark.read.parquet(target_path)
+    writer = merged.write.mode("overwrite").options(**writer_opts, **mode_opts)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target_path)
+
+
+def upsert_orders(spark: SparkSession, target_path: str, updates: DataFrame) -> DataFrame:
+    """Upsert cleaned orders into the target partitioned by purchase month; read back."""
+    upsert_into(spark, target_path, updates, "order_id", [F.col(c) for c in ORDER_RANKING],
+                C.PURCHASE_MONTH)
+    return read_parquet(spark, target_path, published_text_schema(C.ORDERS))
 
 
 def orders_upsert(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
