@@ -110,3 +110,24 @@ def remove_rejects(df: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """
     keys = rejected.select(key).where(F.col(key).isNotNull()).distinct()
     return df.join(keys, on=key, how="left_anti")
+
+
+def validate(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(valid rows, invalid rows, stats) of one table.
+
+    stats is one row: valid_rows, invalid_rows, valid_percentage (rounded
+    half-even to 2 places, 0.0 for no rows) and validation_details, a map from
+    ``<column>_invalid`` to the number of rows failing that column's check.
+    It is one aggregate over the input, whatever the number of checks.
+    """
+    keep = contract.keep()
+    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(keep).alias("_k")]
+    aggs += [F.count_if(~chk.passes()).alias(f"_f{i}") for i, chk in enumerate(contract.checks)]
+    details = F.create_map(*[x for i, chk in enumerate(contract.checks)
+                             for x in (F.lit(f"{chk.column}_invalid"), F.col(f"_f{i}"))])
+    n, k = F.col("_n"), F.col("_k")
+    stats = df.agg(*aggs).select(
+        k.alias("valid_rows"), (n - k).alias("invalid_rows"),
+        F.coalesce(F.bround(F.try_divide(k * 100.0, n), 2), F.lit(0.0)).alias("valid_percentage"),
+        details.alias("validation_details"))
+    return clean(df, contract), rejects(df, contract), stats
