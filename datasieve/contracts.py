@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .functions import rules as R
-from .functions.parsing import parse_datetime, parse_number
+from .functions.parsing import parse_datetime, parse_number, quote, sql_string
 
 PURCHASE_MONTH = "order_purchase_month_and_year"
 
@@ -28,8 +28,11 @@ class Check:
     column: str
     rule: R.Rule
 
+    def passes_sql(self) -> str:
+        return self.rule.passes_sql(quote(self.column))
+
     def passes(self) -> Column:
-        return self.rule.passes(F.col(self.column))
+        return F.expr(self.passes_sql())
 
 
 @dataclass(frozen=True)
@@ -56,19 +59,23 @@ class Contract:
         return f"{self.stem}_dataset"
 
     # -- rules ------------------------------------------------------------
+    def keep_sql(self) -> str:
+        """The AND of every check as SQL text: true when the row is kept, never null."""
+        return " AND ".join(chk.passes_sql() for chk in self.checks) or "true"
+
     def keep(self) -> Column:
-        """The AND of every check: true when the row is kept, never null."""
-        cond = F.lit(True)
-        for chk in self.checks:
-            cond = cond & chk.passes()
-        return cond
+        return F.expr(self.keep_sql())
+
+    def failed_columns_sql(self) -> str:
+        """Sorted, distinct names of the columns whose check fails, as SQL text."""
+        if not self.checks:
+            return "CAST(array() AS array<string>)"
+        flags = ", ".join(f"CASE WHEN NOT {chk.passes_sql()} THEN {sql_string(chk.column)} END"
+                          for chk in self.checks)
+        return f"array_sort(array_distinct(array_compact(array({flags}))))"
 
     def failed_columns(self) -> Column:
-        """Sorted, distinct names of the columns whose check fails."""
-        flags = [F.when(~chk.passes(), F.lit(chk.column)) for chk in self.checks]
-        if not flags:
-            return F.array().cast("array<string>")
-        return F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
+        return F.expr(self.failed_columns_sql())
 
     def with_check(self, check: Check, name: str | None = None) -> Contract:
         return replace(self, checks=self.checks + (check,), name=name or self.name)
@@ -91,11 +98,11 @@ class Contract:
             kind = self.types.get(name)
             c = F.col(name)
             if kind == "double":
-                c = parse_number(c)
+                c = parse_number(name)
             elif kind == "bigint":
-                c = parse_number(c).try_cast("bigint")
+                c = parse_number(name).try_cast("bigint")
             elif kind == "timestamp_ntz":
-                c = parse_datetime(c)
+                c = parse_datetime(name)
             out.append(c.alias(name))
         return out
 

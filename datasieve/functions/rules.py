@@ -1,9 +1,13 @@
 """Column rules: named, null-aware predicates over raw text columns.
 
-A rule turns a raw column into a boolean Column that is never null, so that
-rules can be ANDed into one keep condition and negated into a reject condition
+A rule turns a raw column into a boolean that is never null, so that rules
+can be ANDed into one keep condition and negated into a reject condition
 without three-valued surprises. A rule with ``skip_null`` lets a null value
 pass (it is counted as skipped in reports); any other rule fails a null.
+
+Rules are written as Spark SQL text over a column reference. A table's keep
+condition is then one expression built in one call, and Catalyst sees the
+same tree it would from the Column API.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .parsing import is_datetime, parse_number
+from .parsing import datetime_sql, number_sql, quote, sql_string
 from .values import ORDER_STATUSES, PAYMENT_TYPES, PRODUCT_CATEGORIES, STATES
 
 ID32_PATTERN = r"\A[a-zA-Z0-9]{32}\z"
@@ -25,54 +29,52 @@ ZIP_PATTERN = r"\A[0-9]{5}\z"
 class Rule:
     """A named test of one raw value.
 
-    ``test`` receives a column known to be non-null at the point it matters and
-    must return a boolean that is non-null for every non-null input.
+    ``test`` maps a SQL column reference to a SQL boolean that is non-null for
+    every non-null value of the column.
     """
 
     name: str
-    test: Callable[[Column], Column]
+    test: Callable[[str], str]
     skip_null: bool = False
 
-    def passes(self, c: Column | str) -> Column:
-        """Boolean, never null: does the value pass this rule?"""
-        c = F.col(c) if isinstance(c, str) else c
+    def passes_sql(self, ref: str) -> str:
+        """SQL boolean, never null: does the value pass this rule?"""
         if self.skip_null:
-            return c.isNull() | self.test(c)
-        return c.isNotNull() & self.test(c)
+            return f"({ref} IS NULL OR {self.test(ref)})"
+        return f"({ref} IS NOT NULL AND {self.test(ref)})"
 
-    def verdict(self, c: Column | str) -> Column:
+    def verdict_sql(self, ref: str) -> str:
         """'valid', 'invalid' or, for a skipped null, 'null_skipped'."""
-        c = F.col(c) if isinstance(c, str) else c
-        v = F.when(self.passes(c), F.lit("valid")).otherwise(F.lit("invalid"))
-        if self.skip_null:
-            return F.when(c.isNull(), F.lit("null_skipped")).otherwise(v)
-        return v
+        skip = f"WHEN {ref} IS NULL THEN 'null_skipped' " if self.skip_null else ""
+        return f"CASE {skip}WHEN {self.passes_sql(ref)} THEN 'valid' ELSE 'invalid' END"
 
+    def passes(self, column: str) -> Column:
+        return F.expr(self.passes_sql(quote(column)))
 
-def _number_test(cond: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    def test(c: Column) -> Column:
-        x = parse_number(c)
-        return x.isNotNull() & cond(x)
+    def verdict(self, column: str) -> Column:
+        return F.expr(self.verdict_sql(quote(column)))
 
-    return test
 
+def _number_test(cond: Callable[[str], str]) -> Callable[[str], str]:
+    def test(ref: str) -> str:
+        x = number_sql(ref)
+        return f"({x} IS NOT NULL AND {cond(x)})"
 
-def _is_whole(x: Column) -> Column:
-    return (x % 1) == 0
+    return test
 
 
 def pattern_rule(name: str, pattern: str) -> Rule:
     """Valid when the whole text matches a Java regular expression."""
-    return Rule(name, lambda c: c.rlike(pattern))
+    return Rule(name, lambda ref: f"{ref} RLIKE {sql_string(pattern)}")
 
 
 def membership_rule(
     name: str, values: Sequence[str], fold: str = "lower", skip_null: bool = False
 ) -> Rule:
     """Valid when the value, case-folded but not trimmed, is in ``values``."""
-    folder = F.lower if fold == "lower" else F.upper
-    allowed = list(values)
-    return Rule(name, lambda c: folder(c).isin(allowed), skip_null)
+    folder = "lower" if fold == "lower" else "upper"
+    allowed = ", ".join(sql_string(v) for v in values)
+    return Rule(name, lambda ref: f"{folder}({ref}) IN ({allowed})", skip_null)
 
 
 def money_rule(name: str = "money", minimum_exclusive: float = 0.0) -> Rule:
@@ -81,27 +83,27 @@ def money_rule(name: str = "money", minimum_exclusive: float = 0.0) -> Rule:
     The value times 100 is rounded to 5 decimals before the whole-number test,
     a tolerance for binary floating point (19.99 * 100 is not exactly 1999).
     """
-    return Rule(
-        name,
-        _number_test(lambda x: (x > minimum_exclusive) & _is_whole(F.round(x * 100, 5))),
-    )
+    low = repr(float(minimum_exclusive))
+    return Rule(name, _number_test(
+        lambda x: f"{x} > {low} AND round({x} * 100, 5) % 1 = 0"))
 
 
 def positive_int_rule(name: str = "positive_int") -> Rule:
     """A number above 0 with no fractional part (3.0 passes)."""
-    return Rule(name, _number_test(lambda x: (x > 0) & _is_whole(x)))
+    return Rule(name, _number_test(lambda x: f"{x} > 0 AND {x} % 1 = 0"))
 
 
 def bounded_rule(name: str, low: float, high: float, whole: bool = False) -> Rule:
     """A number in [low, high], optionally whole."""
+    lo, hi = repr(float(low)), repr(float(high))
     if whole:
-        return Rule(name, _number_test(lambda x: x.between(low, high) & _is_whole(x)))
-    return Rule(name, _number_test(lambda x: x.between(low, high)))
+        return Rule(name, _number_test(lambda x: f"{x} BETWEEN {lo} AND {hi} AND {x} % 1 = 0"))
+    return Rule(name, _number_test(lambda x: f"{x} BETWEEN {lo} AND {hi}"))
 
 
 def datetime_rule(name: str = "datetime") -> Rule:
     """A real calendar date-time written exactly yyyy-MM-dd HH:mm:ss."""
-    return Rule(name, is_datetime)
+    return Rule(name, datetime_sql)
 
 
 # The rule presets bound to columns by the table contracts.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..contracts import Contract
+from ..functions.parsing import sql_string
 from ..functions.rules import Rule
 
 
@@ -32,8 +33,8 @@ def rejects(df: DataFrame, contract: Contract, errors_column: str = "_errors") -
 def split(df: DataFrame, column: str, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """(valid, invalid) rows of one rule; a skipped null is in neither."""
     c = F.col(column)
-    valid = df.where(c.isNotNull() & rule.passes(c))
-    invalid = df.where(~rule.passes(c))
+    valid = df.where(c.isNotNull() & rule.passes(column))
+    invalid = df.where(~rule.passes(column))
     return valid, invalid
 
 
@@ -42,7 +43,7 @@ def label_split(df: DataFrame, column: str, rule: Rule, label: str = "branch") -
     c = F.col(column)
     in_a_branch = c.isNotNull() | ~F.lit(rule.skip_null)
     return df.where(in_a_branch).withColumn(
-        label, F.when(rule.passes(c), F.lit("valid")).otherwise(F.lit("invalid")))
+        label, F.when(rule.passes(column), F.lit("valid")).otherwise(F.lit("invalid")))
 
 
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
@@ -57,12 +58,11 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
 
 def failed_checks(contract: Contract) -> Column:
     """Array of (failed_column, rule) structs for the checks a row fails."""
-    items = [
-        F.when(~chk.passes(), F.struct(F.lit(chk.column).alias("failed_column"),
-                                       F.lit(chk.rule.name).alias("rule")))
-        for chk in contract.checks
-    ]
-    return F.array_compact(F.array(*items))
+    items = ", ".join(
+        f"CASE WHEN NOT {chk.passes_sql()} THEN named_struct('failed_column', "
+        f"{sql_string(chk.column)}, 'rule', {sql_string(chk.rule.name)}) END"
+        for chk in contract.checks)
+    return F.expr(f"array_compact(array({items}))")
 
 
 def rejects_union(df: DataFrame, contract: Contract) -> DataFrame:
@@ -122,7 +122,8 @@ def validate(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame, D
     """
     keep = contract.keep()
     aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(keep).alias("_k")]
-    aggs += [F.count_if(~chk.passes()).alias(f"_f{i}") for i, chk in enumerate(contract.checks)]
+    aggs += [F.expr(f"count_if(NOT {chk.passes_sql()})").alias(f"_f{i}")
+             for i, chk in enumerate(contract.checks)]
     details = F.create_map(*[x for i, chk in enumerate(contract.checks)
                              for x in (F.lit(f"{chk.column}_invalid"), F.col(f"_f{i}"))])
     n, k = F.col("_n"), F.col("_k")

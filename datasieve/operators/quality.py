@@ -153,14 +153,14 @@ def range_counts(df: DataFrame, table_name: str, column: str, value: Column,
 def date_range_counts(df: DataFrame, table_name: str, column: str, first_day: str,
                       last_day: str) -> DataFrame:
     """Range counts of a date-time column by calendar day; the last day counts whole."""
-    day = F.to_date(parse_datetime(F.col(column)))
+    day = F.to_date(parse_datetime(column))
     return range_counts(df, table_name, column, day, F.lit(first_day).cast("date"),
                         F.lit(last_day).cast("date"))
 
 
 def number_range_counts(df: DataFrame, table_name: str, column: str, low: float,
                         high: float) -> DataFrame:
-    return range_counts(df, table_name, column, parse_number(F.col(column)), low, high)
+    return range_counts(df, table_name, column, parse_number(column), low, high)
 
 
 def orphans(child: DataFrame, child_table: str, child_column: str,

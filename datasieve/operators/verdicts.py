@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..contracts import Check, Contract
+from ..functions.parsing import quote, sql_string
 
 
 def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,12 +40,9 @@ def value_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> Data
 def value_verdicts(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """Verdict of each check's rule on every distinct raw value of its column."""
     counted = value_counts(df, table_name, [chk.column for chk in checks])
-    verdict = None
-    for chk in checks:
-        v = chk.rule.verdict(F.col("value"))
-        cond = F.col("column_name") == chk.column
-        verdict = F.when(cond, v) if verdict is None else verdict.when(cond, v)
-    return counted.withColumn("verdict", verdict)
+    branches = " ".join(f"WHEN column_name = {sql_string(chk.column)} "
+                        f"THEN {chk.rule.verdict_sql('value')}" for chk in checks)
+    return counted.withColumn("verdict", F.expr(f"CASE {branches} END"))
 
 
 def union_frames(frames: Sequence[DataFrame]) -> DataFrame:
@@ -63,10 +61,10 @@ def rule_report(df: DataFrame, contract: Contract, table_name: str | None = None
     table_name = table_name or contract.table
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, chk in enumerate(contract.checks):
-        c = F.col(chk.column)
-        aggs.append(F.count_if(c.isNotNull() & chk.passes()).alias(f"_v{i}"))
-        skipped = F.count_if(c.isNull()) if chk.rule.skip_null else F.lit(0).cast("bigint")
-        aggs.append(skipped.alias(f"_s{i}"))
+        ref = quote(chk.column)
+        aggs.append(F.expr(f"count_if({ref} IS NOT NULL AND {chk.passes_sql()})").alias(f"_v{i}"))
+        skipped = f"count_if({ref} IS NULL)" if chk.rule.skip_null else "CAST(0 AS BIGINT)"
+        aggs.append(F.expr(skipped).alias(f"_s{i}"))
     totals = df.agg(*aggs)
     rows = F.array(*[
         F.struct(

@@ -85,7 +85,7 @@ def purchase_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's purchase month key, or null for a bad purchase time."""
     orders = read_contract_table(spark, tables_dir, C.ORDERS)
     return orders.select("order_id", "order_purchase_timestamp",
-                         month_key(F.col("order_purchase_timestamp")).alias(C.PURCHASE_MONTH))
+                         month_key("order_purchase_timestamp").alias(C.PURCHASE_MONTH))
 
 
 # -- verdicts of each rule on the columns the cleaners check ------------------

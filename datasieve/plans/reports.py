@@ -70,7 +70,7 @@ def quality_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows, kept rows and valid share per purchase month."""
     orders = read_contract_table(spark, tables_dir, C.ORDERS)
     return quality.quality_by_group(orders, C.ORDERS,
-                                    month_key(F.col("order_purchase_timestamp")), "month")
+                                    month_key("order_purchase_timestamp"), "month")
 
 
 # Business period of the orders and plausible bounds of item money values.
@@ -192,7 +192,7 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for con, col in MONEY_COLUMNS:
         df = read_contract_table(spark, tables_dir, con)
-        value = F.when(MONEY.passes(F.col(col)), parse_number(F.col(col)))
+        value = F.when(MONEY.passes(col), parse_number(col))
         frames.append(profiling.approx_quantiles(df, con.table, col, value, QUANTILES))
     return union_frames(frames)
 
@@ -217,7 +217,7 @@ def validation_result(spark: SparkSession, tables_dir: str) -> DataFrame:
         acc = quality.row_accounting(df, con)
         fails = F.create_map(*[x for i, chk in enumerate(con.checks)
                                for x in (F.lit(f"{chk.column}_invalid"), F.col(f"_f{i}"))])
-        per_col = df.agg(*[F.count_if(~chk.passes()).alias(f"_f{i}")
+        per_col = df.agg(*[F.expr(f"count_if(NOT {chk.passes_sql()})").alias(f"_f{i}")
                            for i, chk in enumerate(con.checks)]).select(fails.alias("details"))
         return acc.crossJoin(per_col).select(
             "table_name", F.col("rows_out").alias("valid_rows"),

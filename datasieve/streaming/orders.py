@@ -68,7 +68,7 @@ def _snapshot_writer(path: str):
 def rule_counts(stream: DataFrame, contract: Contract = C.ORDERS) -> DataFrame:
     """Running total, valid, invalid and skipped counts per checked column."""
     verdicts = stream.select(*[
-        chk.rule.verdict(F.col(chk.column)).alias(chk.column) for chk in contract.checks])
+        chk.rule.verdict(chk.column).alias(chk.column) for chk in contract.checks])
     pairs = _unpivot(verdicts, [chk.column for chk in contract.checks])
     v = F.col("value")
     return pairs.groupBy("column_name").agg(
@@ -119,7 +119,7 @@ def daily_counts(stream: DataFrame, delay: str = "30 days") -> DataFrame:
     stream runs.
     """
     kept = clean(stream, C.ORDERS).withColumn(
-        "purchase_time", parse_datetime(F.col("order_purchase_timestamp")).cast("timestamp"))
+        "purchase_time", parse_datetime("order_purchase_timestamp").cast("timestamp"))
     return (kept.withWatermark("purchase_time", delay)
             .groupBy(F.window("purchase_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"))

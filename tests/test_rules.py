@@ -34,7 +34,7 @@ def test_rule_vectors(spark, ansi, rule, kept, rejected):
     try:
         values = [(v, True) for v in kept] + [(v, False) for v in rejected]
         df = spark.createDataFrame(values, "v string, expected boolean")
-        got = df.select("v", "expected", rule.passes(F.col("v")).alias("got")).collect()
+        got = df.select("v", "expected", rule.passes("v").alias("got")).collect()
         wrong = [(r["v"], r["expected"]) for r in got if r["got"] is not r["expected"]]
         assert not wrong
     finally:
@@ -43,7 +43,7 @@ def test_rule_vectors(spark, ansi, rule, kept, rejected):
 
 def test_verdict_labels(spark):
     df = spark.createDataFrame([("delivered",), ("lost",), (None,)], "v string")
-    got = [r[0] for r in df.select(R.ORDER_STATUS.verdict(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(R.ORDER_STATUS.verdict("v")).collect()]
     assert got == ["valid", "invalid", "null_skipped"]
-    got = [r[0] for r in df.select(R.ID32.verdict(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(R.ID32.verdict("v")).collect()]
     assert got == ["invalid", "invalid", "invalid"]
