@@ -67,15 +67,15 @@ def check_thresholds(metrics: DataFrame, limits: DataFrame) -> DataFrame:
     ``metrics`` has (table_name, metric, value); ``limits`` has (metric,
     threshold, bound) with bound 'floor' (value >= threshold passes) or
     'ceiling' (value <= threshold passes), optionally per table_name (null
-    applies to all tables). ``limits`` is a handful of rows declared by the
-    caller, so it is joined as a broadcast side.
+    applies to all tables). Spark chooses the join strategy from the sizes it
+    knows or measures; a few limit rows end up broadcast.
     """
     lim = limits
     if "table_name" not in lim.columns:
         lim = lim.withColumn("table_name", F.lit(None).cast("string"))
     lim = lim.withColumnRenamed("table_name", "_limit_table")
     joined = metrics.join(
-        F.broadcast(lim),
+        lim,
         (metrics["metric"] == lim["metric"])
         & (lim["_limit_table"].isNull() | (lim["_limit_table"] == metrics["table_name"])),
         "inner",

@@ -7,6 +7,7 @@ driver; reading, cleaning and writing run on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def route_files(spark: SparkSession, input_prefix: str, output_prefix: str,
 
 def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
             contracts: Sequence[Contract] = CONTRACTS, dataset_prefix: str = "shop",
-            on_breach: str = "warn") -> tuple[list[TableReport], int]:
+            on_breach: str = "warn", parallel_tables: int = 4) -> tuple[list[TableReport], int]:
     """Ingest every contract table found under ``input_prefix``.
 
     Files route by exact base name; files of one contract in several folders
@@ -43,17 +44,24 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
     ``<output_prefix><stem>_dataset/<name>.parquet``. A table with no file is
     reported missing; a table that fails (missing columns, no rows, none kept)
     does not stop the others. Storage errors abort the run.
+
+    Up to ``parallel_tables`` tables are submitted at once, so small tables
+    do not leave the cluster idle while a large one runs; the report keeps
+    contract order.
     """
     if not output_prefix.endswith("/"):
         output_prefix += "/"
     found, routes = route_files(spark, input_prefix, output_prefix, contracts, dataset_prefix)
-    reports = []
-    for con in contracts:
+
+    def one(con: Contract) -> TableReport:
         if con.name not in routes:
-            reports.append(TableReport(con.name, "missing"))
-            continue
+            return TableReport(con.name, "missing")
         paths, output_path = routes[con.name]
-        reports.append(ingest_table(spark, con, sorted(paths), output_path, on_breach=on_breach))
+        return ingest_table(spark, con, sorted(paths), output_path, on_breach=on_breach)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        futures = [pool.submit(one, con) for con in contracts]
+        reports = [f.result() for f in futures]
     return reports, found
 
 
