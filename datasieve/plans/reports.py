@@ -420,3 +420,20 @@ SCHEMA_INFERENCE_SQL = (
     for con in C.CONTRACTS for c in con.columns
 ) + ")"
 )
+
+
+def _top_invalid_part(con, chk) -> str:
+    return (
+        f"SELECT '{con.table}' AS table_name, '{chk.column}' AS column_name, "
+        f"{chk.column} AS value, count(*) AS rows FROM {con.table} "
+        f"WHERE NOT ({rule_sql(chk.rule.name, chk.column)}) GROUP BY {chk.column}"
+    )
+
+
+TOP_INVALID_VALUES_SQL = (
+    "SELECT table_name, column_name, CAST(rank AS INTEGER) AS rank, value, rows FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY table_name, column_name "
+    "ORDER BY rows DESC, value ASC NULLS FIRST) AS rank FROM ("
+    + _union(_top_invalid_part(con, chk) for con in C.CONTRACTS for chk in con.checks)
+    + ")) WHERE rank <= 5"
+)
