@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..contracts import Contract
 from .tables import conform
@@ -20,15 +21,8 @@ from .tables import conform
 NULL_MARKER = "\u0000"
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False,
-                  encoding: str = "UTF-8") -> DataFrame:
-    """CSV files with a header row, every column as text.
-
-    Fields are quoted with '"' and inner quotes doubled. ``multiline`` lets a
-    quoted field span lines; such files cannot be split, so each file is read
-    by one task. Column names come from the header of the first file.
-    """
-    reader = (
+def _reader(spark: SparkSession, multiline: bool, encoding: str):
+    return (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("quote", '"')
@@ -37,7 +31,24 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multiline: bo
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
     )
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+
+
+def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False,
+                  encoding: str = "UTF-8") -> DataFrame:
+    """CSV files with a header row, every column as text.
+
+    Fields are quoted with '"' and inner quotes doubled. ``multiline`` lets a
+    quoted field span lines; such files cannot be split, so each file is read
+    by one task. Column names come from the header of the first file (a
+    short read); every file's header is then checked against them while the
+    data is read, so a file with other or reordered columns fails the read
+    instead of being misparsed.
+    """
+    target = list(paths) if not isinstance(paths, str) else paths
+    names = _reader(spark, multiline, encoding).csv(target).columns
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return (_reader(spark, multiline, encoding).schema(schema)
+            .option("enforceSchema", False).csv(target))
 
 
 def read_csv_contract(spark: SparkSession, paths: str | Sequence[str], contract: Contract) -> DataFrame:

@@ -39,6 +39,12 @@ def landing(scratch):
     prods = [(f"{i:032d}", "pcs", "10", "100", "1", "500", "10", "10", "10") for i in range(7)]
     prods += [(f"{i:032d}", "unknown", "10", "100", "1", "500", "10", "10", "10") for i in range(7, 10)]
     write_csv(f"{root}/run1/{C.PRODUCTS.file_name()}", C.PRODUCTS.columns, prods)
+    # reviews: a second file with its columns in another order -> failed, not misparsed
+    rev = [("r" * 32, "o" * 32, "5", None, None, "2018-01-01 00:00:00", "2018-01-02 00:00:00")]
+    write_csv(f"{root}/run1/{C.REVIEWS.file_name()}", C.REVIEWS.columns, rev)
+    swapped = list(C.REVIEWS.columns)
+    swapped[0], swapped[1] = swapped[1], swapped[0]
+    write_csv(f"{root}/run2/{C.REVIEWS.file_name()}", swapped, rev)
     # decoys
     write_csv(f"{root}/run1/SHOP_ORDERS_DATASET.CSV", C.ORDERS.columns, rows)
     write_csv(f"{root}/run1/shop_unknown_dataset.csv", ["a"], [("b",)])
@@ -55,21 +61,22 @@ def test_run_reports_every_situation(spark, landing, scratch):
     out = f"{scratch}/published/"
     reports, found = etl.run_etl(spark, landing, out)
     got = by_name(reports)
-    assert found == 7  # .csv files, case-sensitive: the upper-case decoy is not one
+    assert found == 9  # .csv files, case-sensitive: the upper-case decoy is not one
     assert (got["orders"].status, got["orders"].gate, got["orders"].rows_out) == ("success", "passed", 19)
     assert (got["customers"].status, got["customers"].gate) == ("failed", "all_invalid")
     assert (got["sellers"].status, got["sellers"].gate) == ("failed", "empty")
     assert got["payments"].status == "failed" and got["payments"].rows_in is None
     assert (got["products"].status, got["products"].gate) == ("success", "below_threshold")
-    for name in ("order_items", "reviews", "geolocation"):
+    for name in ("order_items", "geolocation"):
         assert got[name].status == "missing"
+    assert got["reviews"].status == "failed" and "header" in got["reviews"].error
     assert os.path.isdir(f"{scratch}/published/orders_dataset/shop_orders_dataset.parquet")
     assert not os.path.exists(f"{scratch}/published/customers_dataset")
     orders = read_published(spark, got["orders"].output_path, C.ORDERS)
     assert orders.count() == 19
     assert dict(orders.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     summary = etl.run_summary(etl.report_frame(spark, reports), found).first()
-    assert (summary["tables_processed"], summary["tables_failed"], summary["rows_out"]) == (2, 3, 26)
+    assert (summary["tables_processed"], summary["tables_failed"], summary["rows_out"]) == (2, 4, 26)
 
 
 def test_rerun_replaces_output(spark, landing, scratch):
