@@ -36,7 +36,8 @@ def route_files(spark: SparkSession, input_prefix: str, output_prefix: str,
 
 def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
             contracts: Sequence[Contract] = CONTRACTS, dataset_prefix: str = "shop",
-            on_breach: str = "warn", parallel_tables: int = 4) -> tuple[list[TableReport], int]:
+            on_breach: str = "warn", parallel_tables: int = 4,
+            quarantine_prefix: str | None = None) -> tuple[list[TableReport], int]:
     """Ingest every contract table found under ``input_prefix``.
 
     Files route by exact base name; files of one contract in several folders
@@ -47,7 +48,9 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
 
     Up to ``parallel_tables`` tables are submitted at once, so small tables
     do not leave the cluster idle while a large one runs; the report keeps
-    contract order.
+    contract order. With ``quarantine_prefix``, each published table's
+    rejected rows are kept, raw and with their failing columns, under
+    ``<quarantine_prefix><stem>_dataset/``.
     """
     if not output_prefix.endswith("/"):
         output_prefix += "/"
@@ -57,7 +60,11 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
         if con.name not in routes:
             return TableReport(con.name, "missing")
         paths, output_path = routes[con.name]
-        return ingest_table(spark, con, sorted(paths), output_path, on_breach=on_breach)
+        quarantine = None
+        if quarantine_prefix:
+            quarantine = quarantine_prefix.rstrip("/") + f"/{con.dataset}/"
+        return ingest_table(spark, con, sorted(paths), output_path, on_breach=on_breach,
+                            quarantine_path=quarantine)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         futures = [pool.submit(one, con) for con in contracts]

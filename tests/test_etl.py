@@ -96,3 +96,14 @@ def test_gate_order_and_rounding():
     assert half_even_pct(1, 8) == 12.5
     assert half_even_pct(1, 4000) == 0.02
     assert half_even_pct(0, 0) == 0.0
+
+
+def test_quarantine_and_failure_counts(spark, landing, scratch):
+    reports, _ = etl.run_etl(spark, landing, f"{scratch}/pub/", quarantine_prefix=f"{scratch}/q/")
+    got = by_name(reports)
+    assert got["orders"].failures["order_purchase_timestamp"] == 1
+    assert got["products"].failures == {**{c: 0 for c in got["products"].failures},
+                                        "product_category_name": 3}
+    q = spark.read.parquet(f"{scratch}/q/orders_dataset/")
+    assert q.count() == 1 and q.first()["_errors"] == ["order_purchase_timestamp"]
+    assert not os.path.exists(f"{scratch}/q/customers_dataset")
