@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import is_datetime, parse_number
+from ..functions.parsing import datetime_sql, number_sql, quote, sql_string
 from .verdicts import value_counts
 
 PAD_PATTERN = r"\A\s|\s\z"
@@ -55,11 +55,11 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
 def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str],
                     rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values, one pass per table."""
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              F.col(f"_d{i}").cast("double").alias("approx_distinct"))
-                     for i, c in enumerate(columns)])
-    return est.select(F.lit(table_name).alias("table_name"), F.inline(rows))
+    est = df.selectExpr(*[f"approx_count_distinct({quote(c)}, {rsd}) AS _d{i}"
+                          for i, c in enumerate(columns)])
+    rows = ", ".join(f"named_struct('column_name', {sql_string(c)}, "
+                     f"'approx_distinct', CAST(_d{i} AS DOUBLE))" for i, c in enumerate(columns))
+    return est.selectExpr(f"{sql_string(table_name)} AS table_name", f"inline(array({rows}))")
 
 
 def approx_quantiles(df: DataFrame, table_name: str, column: str, values,
@@ -81,33 +81,26 @@ def infer_schema(df: DataFrame, table_name: str, columns: Sequence[str] | None =
     column with no non-null value stays string.
     """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
     for i, c in enumerate(columns):
-        col = F.col(c).cast("string")
-        as_long = F.regexp_extract(col, INTEGER_PATTERN, 1).try_cast("bigint")
+        ref = f"CAST({quote(c)} AS STRING)"
         aggs += [
-            F.count(col).alias(f"_nn{i}"),
-            F.count(as_long).alias(f"_l{i}"),
-            F.count(parse_number(col)).alias(f"_d{i}"),
-            F.count_if(is_datetime(col)).alias(f"_t{i}"),
+            f"count({ref}) AS _nn{i}",
+            f"count(try_cast(regexp_extract({ref}, {sql_string(INTEGER_PATTERN)}, 1) AS BIGINT))"
+            f" AS _l{i}",
+            f"count({number_sql(ref)}) AS _d{i}",
+            f"count_if({datetime_sql(ref)}) AS _t{i}",
         ]
-    stats = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                 F.col(f"_l{i}").alias("as_bigint"), F.col(f"_d{i}").alias("as_double"),
-                 F.col(f"_t{i}").alias("as_timestamp"))
-        for i, c in enumerate(columns)
-    ])
-    nn = F.col("non_null")
-    inferred = (
-        F.when(nn == 0, F.lit("string"))
-        .when(F.col("as_bigint") == nn, F.lit("bigint"))
-        .when(F.col("as_double") == nn, F.lit("double"))
-        .when(F.col("as_timestamp") == nn, F.lit("timestamp_ntz"))
-        .otherwise(F.lit("string"))
-    )
-    return stats.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
-                        F.inline(rows)).withColumn("inferred_type", inferred)
+    rows = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'non_null', _nn{i}, 'as_bigint', _l{i}, "
+        f"'as_double', _d{i}, 'as_timestamp', _t{i})" for i, c in enumerate(columns))
+    inferred = ("CASE WHEN non_null = 0 THEN 'string' WHEN as_bigint = non_null THEN 'bigint' "
+                "WHEN as_double = non_null THEN 'double' "
+                "WHEN as_timestamp = non_null THEN 'timestamp_ntz' ELSE 'string' END")
+    return (df.selectExpr(*aggs)
+            .selectExpr(f"{sql_string(table_name)} AS table_name", "_rows AS rows",
+                        f"inline(array({rows}))")
+            .selectExpr("*", f"{inferred} AS inferred_type"))
 
 
 def top_values(counted: DataFrame, group: Sequence[str], k: int = 5, buckets: int = 64) -> DataFrame:

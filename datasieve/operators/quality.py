@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..contracts import Contract
-from ..functions.parsing import parse_datetime, parse_number
+from ..functions.parsing import parse_datetime, parse_number, quote, sql_string
 
 
 def pct(part: Column, whole: Column) -> Column:
@@ -92,20 +92,19 @@ def null_rates(df: DataFrame, table_name: str, critical: Sequence[str],
                critical_limit: float = 5.0, other_limit: float = 30.0) -> DataFrame:
     """Null share of every column against a limit; one pass per table."""
     cols = list(df.columns)
-    totals = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
-                 F.lit(c in critical).alias("critical"))
-        for i, c in enumerate(cols)
-    ])
-    out = totals.select(F.col("_rows").alias("rows"), F.inline(rows))
-    limit = F.when(F.col("critical"), F.lit(critical_limit)).otherwise(F.lit(other_limit))
-    null_pct = pct(F.col("nulls"), F.col("rows"))
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
-        null_pct.alias("null_pct"), "critical", limit.alias("limit"),
-        (null_pct <= limit).alias("passed"),
+    aggs = ["count(1) AS _rows"] + [f"count_if({quote(c)} IS NULL) AS _n{i}"
+                                    for i, c in enumerate(cols)]
+    rows = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'nulls', _n{i}, "
+        f"'critical', {str(c in critical).lower()})" for i, c in enumerate(cols))
+    null_pct = "coalesce(try_divide(nulls * 100.0D, rows), 0.0D)"
+    limit = f"CASE WHEN critical THEN {float(critical_limit)}D ELSE {float(other_limit)}D END"
+    return (
+        df.selectExpr(*aggs)
+        .selectExpr("_rows AS rows", f"inline(array({rows}))")
+        .selectExpr(f"{sql_string(table_name)} AS table_name", "column_name", "rows", "nulls",
+                    f"{null_pct} AS null_pct", "critical", f"{limit} AS `limit`",
+                    f"{null_pct} <= {limit} AS passed")
     )
 
 

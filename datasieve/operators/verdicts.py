@@ -56,36 +56,27 @@ def rule_report(df: DataFrame, contract: Contract, table_name: str | None = None
     """One row per checked column: total, valid, invalid, skipped and percentages.
 
     Each column is judged on its own, so the counts of different columns
-    overlap. valid + invalid + null_skipped = total.
+    overlap. valid + invalid + null_skipped = total. One global aggregate per
+    table, reshaped into rows with ``inline``.
     """
     table_name = table_name or contract.table
-    aggs = [F.count(F.lit(1)).alias("_total")]
+    aggs = ["count(1) AS _total"]
+    rows = []
     for i, chk in enumerate(contract.checks):
         ref = quote(chk.column)
-        aggs.append(F.expr(f"count_if({ref} IS NOT NULL AND {chk.passes_sql()})").alias(f"_v{i}"))
+        aggs.append(f"count_if({ref} IS NOT NULL AND {chk.passes_sql()}) AS _v{i}")
         skipped = f"count_if({ref} IS NULL)" if chk.rule.skip_null else "CAST(0 AS BIGINT)"
-        aggs.append(F.expr(skipped).alias(f"_s{i}"))
-    totals = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(chk.column).alias("column_name"),
-            F.lit(chk.rule.name).alias("rule"),
-            F.col(f"_v{i}").alias("valid"),
-            F.col(f"_s{i}").alias("null_skipped"),
-        )
-        for i, chk in enumerate(contract.checks)
-    ])
-    total = F.col("_total")
-
-    def pct(c):
-        return F.coalesce(F.round(F.try_divide(c * 100.0, total), 2), F.lit(0.0))
-
-    invalid = total - F.col("valid") - F.col("null_skipped")
+        aggs.append(f"{skipped} AS _s{i}")
+        rows.append(f"named_struct('column_name', {sql_string(chk.column)}, "
+                    f"'rule', {sql_string(chk.rule.name)}, 'valid', _v{i}, 'null_skipped', _s{i})")
     return (
-        totals.select("_total", F.inline(rows))
-        .select(
-            F.lit(table_name).alias("table_name"), "column_name", "rule",
-            total.alias("total"), "valid", invalid.alias("invalid"), "null_skipped",
-            pct(F.col("valid")).alias("valid_pct"), pct(invalid).alias("invalid_pct"),
+        df.selectExpr(*aggs)
+        .selectExpr("_total AS total", f"inline(array({', '.join(rows)}))")
+        .selectExpr(
+            f"{sql_string(table_name)} AS table_name", "column_name", "rule", "total", "valid",
+            "total - valid - null_skipped AS invalid", "null_skipped",
+            "coalesce(round(try_divide(valid * 100.0D, total), 2), 0.0D) AS valid_pct",
+            "coalesce(round(try_divide((total - valid - null_skipped) * 100.0D, total), 2), 0.0D)"
+            " AS invalid_pct",
         )
     )

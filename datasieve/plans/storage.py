@@ -15,7 +15,7 @@ from ..operators import cleaning
 from ..operators.upsert import latest_per_key, merge
 from ..session import work_dir
 from ..sources.sinks import read_parquet, write_parquet, write_quarantine
-from ..sources.tables import conform, read_contract_table, read_table, table_path
+from ..sources.tables import conform, read_contract_table, table_path
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

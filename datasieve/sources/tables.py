@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..contracts import Contract
+from ..functions.parsing import quote
 
 
 class MissingColumnsError(ValueError):
@@ -35,9 +35,9 @@ def conform(df: DataFrame, contract: Contract) -> DataFrame:
     missing = [c for c in contract.columns if c not in df.columns]
     if missing:
         raise MissingColumnsError(contract.table, missing)
-    declared = [F.col(c).cast("string").alias(c) for c in contract.columns]
-    others = [F.col(c) for c in df.columns if c not in contract.columns]
-    return df.select(*declared, *others)
+    declared = [f"CAST({quote(c)} AS STRING) AS {quote(c)}" for c in contract.columns]
+    others = [quote(c) for c in df.columns if c not in contract.columns]
+    return df.selectExpr(*declared, *others)
 
 
 def read_contract_table(spark: SparkSession, tables_dir: str, contract: Contract) -> DataFrame:
