@@ -33,7 +33,8 @@ def landing_stream(spark: SparkSession, path: str, contract: Contract = C.ORDERS
     """Raw rows of a contract's CSV files as they land under ``path`` (a glob is allowed)."""
     reader = (spark.readStream.schema(text_schema(contract))
               .option("header", True).option("quote", '"').option("escape", '"')
-              .option("nullValue", NULL_MARKER).option("multiLine", contract.multiline))
+              .option("nullValue", NULL_MARKER).option("multiLine", contract.multiline)
+              .option("enforceSchema", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
