@@ -39,17 +39,21 @@ def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys held by more than one row, with the number of distinct full rows.
 
-    The distinct count is planned as two aggregations, (key, row) then key,
-    so a hot key spreads over tasks by its distinct rows.
+    Keys are counted first, shuffling the key column only. Full rows are then
+    compared only for the repeated keys: the rows are semi-joined to those
+    keys (broadcast when the set measures small) and their distinct count is
+    planned as (key, row) then key, so a key held by a third of all rows
+    spreads over tasks by its distinct rows.
     """
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+                .where(F.col("occurrences") > 1))
+    rows = keyed.join(repeated.select(key), key, "left_semi")
     row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(row).alias("versions"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(table_name).alias("table_name"), "key_value", "occurrences", "versions")
-    )
+    versions = rows.groupBy(key).agg(F.count_distinct(row).alias("versions"))
+    return (repeated.join(versions, key)
+            .select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"),
+                    "occurrences", "versions"))
 
 
 def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str],
