@@ -107,7 +107,7 @@ class Contract:
         return out
 
 
-def _checks(rule: R.Rule, *columns: str) -> tuple[Check, ...]:
+def _bind(rule: R.Rule, *columns: str) -> tuple[Check, ...]:
     return tuple(Check(c, rule) for c in columns)
 
 
@@ -124,8 +124,8 @@ CUSTOMERS = Contract(
     name="customers", table="shop_customers", stem="customers",
     columns=("customer_id", "customer_unique_id", "customer_zip_code_prefix",
              "customer_city", "customer_state"),
-    checks=_checks(R.ID32, "customer_id", "customer_unique_id")
-    + _checks(R.STATE, "customer_state"),
+    checks=_bind(R.ID32, "customer_id", "customer_unique_id")
+    + _bind(R.STATE, "customer_state"),
     threshold=95.0,
     business_key=("customer_id",),
     identifiers=("customer_id", "customer_unique_id"),
@@ -138,9 +138,9 @@ CUSTOMERS_WITH_ZIP = CUSTOMERS.with_check(
 ORDERS = Contract(
     name="orders", table="shop_orders", stem="orders",
     columns=("order_id", "customer_id", "order_status") + ORDER_TIMESTAMPS,
-    checks=_checks(R.ID32, "order_id", "customer_id")
-    + _checks(R.ORDER_STATUS, "order_status")
-    + _checks(R.DATETIME, *ORDER_TIMESTAMPS),
+    checks=_bind(R.ID32, "order_id", "customer_id")
+    + _bind(R.ORDER_STATUS, "order_status")
+    + _bind(R.DATETIME, *ORDER_TIMESTAMPS),
     threshold=95.0,
     partition_by=PURCHASE_MONTH,
     types={c: "timestamp_ntz" for c in ORDER_TIMESTAMPS},
@@ -153,9 +153,9 @@ ORDER_ITEMS = Contract(
     name="order_items", table="shop_order_items", stem="order_items",
     columns=("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
              "price", "freight_value"),
-    checks=_checks(R.ID32, "order_id", "product_id", "seller_id")
-    + _checks(R.DATETIME, "shipping_limit_date")
-    + _checks(R.MONEY, "price", "freight_value"),
+    checks=_bind(R.ID32, "order_id", "product_id", "seller_id")
+    + _bind(R.DATETIME, "shipping_limit_date")
+    + _bind(R.MONEY, "price", "freight_value"),
     threshold=95.0,
     types={"shipping_limit_date": "timestamp_ntz", "price": "double",
            "freight_value": "double"},
@@ -167,10 +167,10 @@ PAYMENTS = Contract(
     name="payments", table="shop_payments", stem="order_payments",
     columns=("order_id", "payment_sequential", "payment_type", "payment_installments",
              "payment_value"),
-    checks=_checks(R.ID32, "order_id")
-    + _checks(R.PAYMENT_TYPE, "payment_type")
-    + _checks(R.POSITIVE_INT, "payment_sequential", "payment_installments")
-    + _checks(R.MONEY, "payment_value"),
+    checks=_bind(R.ID32, "order_id")
+    + _bind(R.PAYMENT_TYPE, "payment_type")
+    + _bind(R.POSITIVE_INT, "payment_sequential", "payment_installments")
+    + _bind(R.MONEY, "payment_value"),
     threshold=95.0,
     partition_by="payment_type",
     types={"payment_sequential": "bigint", "payment_installments": "bigint",
@@ -183,9 +183,9 @@ REVIEWS = Contract(
     name="reviews", table="shop_reviews", stem="order_reviews",
     columns=("review_id", "order_id", "review_score", "review_comment_title",
              "review_comment_message", "review_creation_date", "review_answer_timestamp"),
-    checks=_checks(R.ID32, "review_id", "order_id")
-    + _checks(R.SCORE, "review_score")
-    + _checks(R.DATETIME, "review_creation_date", "review_answer_timestamp"),
+    checks=_bind(R.ID32, "review_id", "order_id")
+    + _bind(R.SCORE, "review_score")
+    + _bind(R.DATETIME, "review_creation_date", "review_answer_timestamp"),
     threshold=85.0,
     types={"review_score": "bigint", "review_creation_date": "timestamp_ntz",
            "review_answer_timestamp": "timestamp_ntz"},
@@ -197,9 +197,9 @@ REVIEWS = Contract(
 PRODUCTS = Contract(
     name="products", table="shop_products", stem="products",
     columns=("product_id", "product_category_name") + PRODUCT_MEASURES,
-    checks=_checks(R.ID32, "product_id")
-    + _checks(R.CATEGORY, "product_category_name")
-    + _checks(R.POSITIVE_INT, *PRODUCT_MEASURES),
+    checks=_bind(R.ID32, "product_id")
+    + _bind(R.CATEGORY, "product_category_name")
+    + _bind(R.POSITIVE_INT, *PRODUCT_MEASURES),
     threshold=80.0,
     partition_by="product_category_name",
     types={c: "bigint" for c in PRODUCT_MEASURES},
@@ -210,7 +210,7 @@ PRODUCTS = Contract(
 SELLERS = Contract(
     name="sellers", table="shop_sellers", stem="sellers",
     columns=("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
-    checks=_checks(R.ID32, "seller_id"),
+    checks=_bind(R.ID32, "seller_id"),
     threshold=95.0,
     partition_by="seller_state",
     business_key=("seller_id",),
@@ -221,8 +221,8 @@ GEOLOCATION = Contract(
     name="geolocation", table="shop_geolocation", stem="geolocation",
     columns=("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
              "geolocation_city", "geolocation_state"),
-    checks=_checks(R.COORDINATE, "geolocation_lat", "geolocation_lng")
-    + _checks(R.STATE, "geolocation_state"),
+    checks=_bind(R.COORDINATE, "geolocation_lat", "geolocation_lng")
+    + _bind(R.STATE, "geolocation_state"),
     threshold=90.0,
     partition_by="geolocation_state",
     types={"geolocation_lat": "double", "geolocation_lng": "double"},

@@ -13,6 +13,7 @@ def ids(ch):
     return ch * 32
 
 
+# Made-up customer rows: repeated letters stand in for identifiers.
 CASES = [
     ("all_valid",
      [(ids("a"), ids("b"), "12345", "São Paulo", "SP"),
