@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import contracts as C
-from ..functions.parsing import month_key, parse_number
+from ..functions.parsing import month_key, parse_number, quote, sql_string
 from ..functions.rule_sql import (
     datetime_ok_sql, failed_columns_sql, keep_sql, number_sql, rule_sql,
 )
@@ -227,24 +227,36 @@ def validation_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _each(spark, tables_dir, one)
 
 
+def _table_metrics(df, con) -> DataFrame:
+    """valid_pct, drop_pct and the worst identifier null share of one table, one pass."""
+    aggs = ["count(1) AS n", f"count_if({con.keep_sql()}) AS k"]
+    aggs += [f"count_if({quote(c)} IS NULL) AS z{i}" for i, c in enumerate(con.identifiers)]
+    items = [
+        "named_struct('metric', 'valid_pct', 'value', coalesce(try_divide(k * 100.0D, n), 0.0D))",
+        "named_struct('metric', 'drop_pct', "
+        "'value', coalesce(try_divide((n - k) * 100.0D, n), 0.0D))",
+    ]
+    if con.identifiers:
+        worst = (f"greatest({', '.join(f'z{i}' for i in range(len(con.identifiers)))})"
+                 if len(con.identifiers) > 1 else "z0")
+        items.append("named_struct('metric', 'identifier_null_pct', "
+                     f"'value', coalesce(try_divide({worst} * 100.0D, n), 0.0D))")
+    return df.selectExpr(*aggs).selectExpr(f"{sql_string(con.table)} AS table_name",
+                                           f"inline(array({', '.join(items)}))")
+
+
 def threshold_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table metrics tested against inclusive floors and ceilings.
 
     Metrics: valid_pct (floor: the table's threshold), drop_pct (ceiling 20),
     duplicate_pct of the business key (ceiling 1) and the largest null share
-    of an identifier column (ceiling 5).
+    of an identifier column (ceiling 5). Each table is read twice: one
+    aggregate for the row metrics, one key aggregation for duplicates.
     """
-    acc = row_accounting(spark, tables_dir)
-    valid = acc.select("table_name", F.lit("valid_pct").alias("metric"),
-                       quality.pct(F.col("rows_out"), F.col("rows_in")).alias("value"))
-    drop = acc.select("table_name", F.lit("drop_pct").alias("metric"),
-                      quality.pct(F.col("rows_dropped"), F.col("rows_in")).alias("value"))
+    rows = _each(spark, tables_dir, _table_metrics)
     dup = duplicate_rate_check(spark, tables_dir).select(
         "table_name", F.lit("duplicate_pct").alias("metric"), F.col("duplicate_pct").alias("value"))
-    nulls = (null_rate_check(spark, tables_dir).where(F.col("critical"))
-             .groupBy("table_name").agg(F.max("null_pct").alias("value"))
-             .select("table_name", F.lit("identifier_null_pct").alias("metric"), "value"))
-    metrics = union_frames([valid, drop, dup, nulls])
+    metrics = union_frames([rows, dup])
     limit_rows = [(t, "valid_pct", th, "floor") for t, th in THRESHOLDS.items()] + [
         (None, "drop_pct", 20.0, "ceiling"), (None, "duplicate_pct", 1.0, "ceiling"),
         (None, "identifier_null_pct", 5.0, "ceiling")]

@@ -102,6 +102,7 @@ def test_quarantine_and_failure_counts(spark, landing, scratch):
     reports, _ = etl.run_etl(spark, landing, f"{scratch}/pub/", quarantine_prefix=f"{scratch}/q/")
     got = by_name(reports)
     assert got["orders"].failures["order_purchase_timestamp"] == 1
+    assert got["orders"].nulls == {c: 0 for c in C.ORDERS.columns}
     assert got["products"].failures == {**{c: 0 for c in got["products"].failures},
                                         "product_category_name": 3}
     q = spark.read.parquet(f"{scratch}/q/orders_dataset/")
