@@ -59,6 +59,9 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
     def one(con: Contract) -> TableReport:
         if con.name not in routes:
             return TableReport(con.name, "missing")
+        # Each table's jobs go to their own pool: with spark.scheduler.mode=FAIR
+        # a small table is not queued behind a large one.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"datasieve-{con.name}")
         paths, output_path = routes[con.name]
         quarantine = None
         if quarantine_prefix:
