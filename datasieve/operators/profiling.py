@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import datetime_sql, number_sql, quote, sql_string
-from .verdicts import value_counts
+from .verdicts import value_counts_of
 
 PAD_PATTERN = r"\A\s|\s\z"
 INTEGER_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
@@ -21,8 +21,12 @@ def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
     profile then aggregates those counts, so a frequent value is handled once
     per task and distinct counts need no separate expansion per column.
     """
-    columns = list(columns or df.columns)
-    counted = value_counts(df, table_name, columns)
+    return column_profile_of([(df, table_name, list(columns or df.columns))])
+
+
+def column_profile_of(items) -> DataFrame:
+    """Column profiles of several (df, table_name, columns) at once, sharing two shuffles."""
+    counted = value_counts_of(items)
     v, n = F.col("value"), F.col("rows")
     return counted.groupBy("table_name", "column_name").agg(
         F.sum(n).cast("bigint").alias("rows"),

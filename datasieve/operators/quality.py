@@ -218,12 +218,21 @@ def cascade_counts(child: DataFrame, table_name: str, status: DataFrame, key: st
 
 def reject_reasons(df: DataFrame, contract: Contract, table_name: str | None = None) -> DataFrame:
     """Rejected rows counted by the exact sorted set of failing columns."""
-    return (
-        df.where(~contract.keep())
-        .select(contract.failed_columns().alias("signature"))
-        .groupBy("signature").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table_name or contract.table).alias("table_name"), "signature", "rows")
-    )
+    return reject_reasons_of([(df, contract, table_name or contract.table)])
+
+
+def reject_reasons_of(items) -> DataFrame:
+    """Reject signatures of several (df, contract, table_name) in one aggregation."""
+    frames = [
+        df.where(~con.keep()).selectExpr(f"{sql_string(table)} AS table_name",
+                                         f"{con.failed_columns_sql()} AS signature")
+        for df, con, table in items
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return (out.groupBy("table_name", "signature").agg(F.count(F.lit(1)).alias("rows"))
+            .select("table_name", "signature", "rows"))
 
 
 def quality_by_group(df: DataFrame, contract: Contract, group: Column, name: str) -> DataFrame:

@@ -29,19 +29,39 @@ def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """(table_name, column_name, value, rows) for every distinct raw value."""
-    return (
-        _unpivot(df, columns)
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table_name).alias("table_name"), "column_name", "value", "rows")
-    )
+    return value_counts_of([(df, table_name, columns)])
+
+
+def value_counts_of(items: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
+    """Distinct value counts of several tables' columns in one aggregation.
+
+    Each table is unpivoted into (table_name, column_name, value) rows; the
+    union feeds a single hash aggregation, so partial aggregation runs inside
+    every scan and all tables share one shuffle.
+    """
+    frames = [
+        _unpivot(df, columns).selectExpr(f"{sql_string(table)} AS table_name", "column_name",
+                                         "value")
+        for df, table, columns in items
+    ]
+    return (union_frames(frames)
+            .groupBy("table_name", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def value_verdicts(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """Verdict of each check's rule on every distinct raw value of its column."""
-    counted = value_counts(df, table_name, [chk.column for chk in checks])
-    branches = " ".join(f"WHEN column_name = {sql_string(chk.column)} "
-                        f"THEN {chk.rule.verdict_sql('value')}" for chk in checks)
+    return value_verdicts_of([(df, table_name, checks)])
+
+
+def value_verdicts_of(items: Sequence[tuple[DataFrame, str, Sequence[Check]]]) -> DataFrame:
+    """Verdicts for several tables at once: one aggregation, then the rule per value."""
+    counted = value_counts_of([(df, table, [chk.column for chk in checks])
+                               for df, table, checks in items])
+    branches = " ".join(
+        f"WHEN table_name = {sql_string(table)} AND column_name = {sql_string(chk.column)} "
+        f"THEN {chk.rule.verdict_sql('value')}"
+        for _, table, checks in items for chk in checks)
     return counted.withColumn("verdict", F.expr(f"CASE {branches} END"))
 
 

@@ -17,7 +17,7 @@ from ..functions.rule_sql import (
     clean_sql, datetime_ok_sql, failed_columns_sql, keep_sql, rule_sql, value_verdicts_sql,
 )
 from ..operators import cleaning
-from ..operators.verdicts import union_frames, value_verdicts
+from ..operators.verdicts import value_verdicts_of
 from ..sources.tables import read_contract_table
 
 
@@ -102,11 +102,8 @@ def _checked(rule_name: str, contracts: tuple[Contract, ...]) -> list[tuple[Cont
 def rule_verdicts(spark: SparkSession, tables_dir: str, rule_name: str,
                   contracts: tuple[Contract, ...] = C.CONTRACTS) -> DataFrame:
     """Verdict per distinct raw value of every column checked by one rule."""
-    frames = [
-        value_verdicts(read_contract_table(spark, tables_dir, con), con.table, checks)
-        for con, checks in _checked(rule_name, contracts)
-    ]
-    return union_frames(frames)
+    return value_verdicts_of([(read_contract_table(spark, tables_dir, con), con.table, checks)
+                              for con, checks in _checked(rule_name, contracts)])
 
 
 def rule_id32(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,12 +167,8 @@ ZIP_COLUMNS = (
 
 def rule_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of the five-digit postal-code rule on every zip column."""
-    frames = [
-        value_verdicts(read_contract_table(spark, tables_dir, con), con.table,
-                       [Check(col, R.ZIP)])
-        for con, col in ZIP_COLUMNS
-    ]
-    return union_frames(frames)
+    return value_verdicts_of([(read_contract_table(spark, tables_dir, con), con.table,
+                               [Check(col, R.ZIP)]) for con, col in ZIP_COLUMNS])
 
 
 # -- splits and reject sets ------------------------------------------------------

@@ -17,7 +17,7 @@ from ..functions.rule_sql import (
 )
 from ..operators import profiling, quality
 from ..operators.verdicts import rule_report as _rule_report
-from ..operators.verdicts import union_frames, value_verdicts
+from ..operators.verdicts import union_frames, value_verdicts_of
 from ..session import work_dir
 from ..sources.tables import read_contract_table
 
@@ -62,8 +62,9 @@ def duplicate_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rows per table by the exact set of failing columns."""
-    return _each(spark, tables_dir, lambda df, con: quality.reject_reasons(df, con))
+    """Rejected rows per table by the exact set of failing columns (one shuffle for all tables)."""
+    return quality.reject_reasons_of([(read_contract_table(spark, tables_dir, con), con, con.table)
+                                      for con in C.CONTRACTS])
 
 
 def quality_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +144,11 @@ def cascade_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, empty, padded, distinct values and lengths of every raw column."""
-    return _each(spark, tables_dir, lambda df, con: profiling.column_profile(df, con.table))
+    items = []
+    for con in C.CONTRACTS:
+        df = read_contract_table(spark, tables_dir, con)
+        items.append((df, con.table, list(df.columns)))
+    return profiling.column_profile_of(items)
 
 
 # Business keys whose repeats are listed.
@@ -204,8 +209,8 @@ def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_invalid_values(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k most frequent rejected raw values of every checked column."""
-    verdicts = _each(spark, tables_dir,
-                     lambda df, con: value_verdicts(df, con.table, con.checks))
+    verdicts = value_verdicts_of([(read_contract_table(spark, tables_dir, con), con.table,
+                                   con.checks) for con in C.CONTRACTS])
     invalid = verdicts.where(F.col("verdict") == "invalid")
     top = profiling.top_values(invalid, ["table_name", "column_name"], k)
     return top.select("table_name", "column_name", F.col("rank").cast("int"), "value", "rows")
