@@ -454,3 +454,37 @@ TOP_INVALID_VALUES_SQL = (
     + _union(_top_invalid_part(con, chk) for con in C.CONTRACTS for chk in con.checks)
     + ")) WHERE rank <= 5"
 )
+
+
+def _identifier_nulls_sql(con) -> str:
+    counts = [f"count_if({c} IS NULL)" for c in con.identifiers]
+    worst = f"greatest({', '.join(counts)})" if len(counts) > 1 else counts[0]
+    return (f"SELECT '{con.table}' AS table_name, 'identifier_null_pct' AS metric, "
+            f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * {worst} / count(*) END AS value "
+            f"FROM {con.table}")
+
+
+_LIMITS_SQL = (
+    "(SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}', 'valid_pct', {th}, 'floor')" for t, th in THRESHOLDS.items())
+    + ", (NULL, 'drop_pct', 20.0, 'ceiling'), (NULL, 'duplicate_pct', 1.0, 'ceiling'), "
+    "(NULL, 'identifier_null_pct', 5.0, 'ceiling')) AS l(limit_table, metric, threshold, bound))"
+)
+
+THRESHOLD_CHECK_SQL = (
+    "SELECT m.table_name, m.metric, CAST(m.value AS DOUBLE) AS value, "
+    "CAST(l.threshold AS DOUBLE) AS threshold, l.bound, "
+    "coalesce(CASE WHEN l.bound = 'floor' THEN m.value >= l.threshold "
+    "ELSE m.value <= l.threshold END, false) AS passed FROM ("
+    "SELECT table_name, 'valid_pct' AS metric, "
+    "CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_out / rows_in END AS value "
+    f"FROM ({ROW_ACCOUNTING_SQL}) UNION ALL "
+    "SELECT table_name, 'drop_pct' AS metric, "
+    "CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_dropped / rows_in END AS value "
+    f"FROM ({ROW_ACCOUNTING_SQL}) UNION ALL "
+    "SELECT table_name, 'duplicate_pct' AS metric, duplicate_pct AS value "
+    f"FROM ({DUPLICATE_RATE_CHECK_SQL}) UNION ALL "
+    + _union(_identifier_nulls_sql(con) for con in C.CONTRACTS if con.identifiers)
+    + f") m JOIN {_LIMITS_SQL} l ON m.metric = l.metric "
+    "AND (l.limit_table IS NULL OR l.limit_table = m.table_name)"
+)

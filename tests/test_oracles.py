@@ -49,6 +49,7 @@ CASES = [
     (RP.column_profile, RP.COLUMN_PROFILE_SQL),
     (RP.duplicate_keys, RP.DUPLICATE_KEYS_SQL),
     (RP.schema_inference, RP.SCHEMA_INFERENCE_SQL),
+    (RP.threshold_check, RP.THRESHOLD_CHECK_SQL),
     (FL.file_list, FL.FILE_LIST_SQL),
     (FL.file_inventory, FL.FILE_INVENTORY_SQL),
     (FL.file_lookup, FL.FILE_LOOKUP_SQL),
