@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import contracts as C
+from ..functions.rule_sql import clean_sql, failed_columns_sql, keep_sql
 from ..operators import cleaning
 from ..operators.upsert import latest_per_key, merge
 from ..session import work_dir
@@ -127,3 +128,28 @@ def orders_upsert(spark: SparkSession, tables_dir: str, target_path: str | None
     """Upsert the cleaned orders into an initially empty target keyed by order id."""
     orders = cleaning.clean(read_contract_table(spark, tables_dir, C.ORDERS), C.ORDERS)
     return upsert_orders(spark, target_path or work_dir(spark, "orders-target"), orders)
+
+
+# -- the same jobs in SQL, over the raw tables registered as views -----------------
+
+PARQUET_SINK_SQL = "SELECT * FROM shop_order_items"
+
+PARQUET_PARTITIONED_SINK_SQL = (
+    "SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, "
+    "CASE WHEN geolocation_state = '' THEN NULL ELSE geolocation_state END AS geolocation_state "
+    "FROM shop_geolocation"
+)
+
+PARQUET_SCAN_SQL = clean_sql(C.PRODUCTS)
+
+QUARANTINE_SINK_SQL = (
+    f"SELECT {', '.join(C.PAYMENTS.columns)}, {failed_columns_sql(C.PAYMENTS)} AS _errors "
+    f"FROM shop_payments WHERE NOT ({keep_sql(C.PAYMENTS)})"
+)
+
+_ORDER_OUT = C.ORDERS.output_columns()
+ORDERS_UPSERT_SQL = (
+    f"SELECT {', '.join(_ORDER_OUT)} FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
+    "ORDER BY " + ", ".join(f"{c} DESC NULLS LAST" for c in (*ORDER_RANKING, *_ORDER_OUT))
+    + f") AS version FROM ({clean_sql(C.ORDERS)})) WHERE version = 1"
+)

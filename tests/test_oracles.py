@@ -5,6 +5,7 @@ import pytest
 from datasieve.plans import cleaning as CL
 from datasieve.plans import files as FL
 from datasieve.plans import reports as RP
+from datasieve.plans import storage as ST
 
 from .oracle import assert_same, duck_connection
 
@@ -50,6 +51,11 @@ CASES = [
     (RP.duplicate_keys, RP.DUPLICATE_KEYS_SQL),
     (RP.schema_inference, RP.SCHEMA_INFERENCE_SQL),
     (RP.threshold_check, RP.THRESHOLD_CHECK_SQL),
+    (ST.parquet_sink, ST.PARQUET_SINK_SQL),
+    (ST.parquet_partitioned_sink, ST.PARQUET_PARTITIONED_SINK_SQL),
+    (ST.parquet_scan, ST.PARQUET_SCAN_SQL),
+    (ST.quarantine_sink, ST.QUARANTINE_SINK_SQL),
+    (ST.orders_upsert, ST.ORDERS_UPSERT_SQL),
     (FL.file_list, FL.FILE_LIST_SQL),
     (FL.file_inventory, FL.FILE_INVENTORY_SQL),
     (FL.file_lookup, FL.FILE_LOOKUP_SQL),
