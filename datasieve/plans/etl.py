@@ -69,9 +69,17 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
         return ingest_table(spark, con, sorted(paths), output_path, on_breach=on_breach,
                             quarantine_path=quarantine)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        futures = [pool.submit(one, con) for con in contracts]
+    pool = ThreadPoolExecutor(max_workers=max(1, parallel_tables))
+    futures = [pool.submit(one, con) for con in contracts]
+    try:
         reports = [f.result() for f in futures]
+    except BaseException:
+        # A storage error aborts the run: tables not yet started are not started.
+        for f in futures:
+            f.cancel()
+        raise
+    finally:
+        pool.shutdown(wait=True)
     return reports, found
 
 
