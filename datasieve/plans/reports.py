@@ -488,3 +488,19 @@ THRESHOLD_CHECK_SQL = (
     + f") m JOIN {_LIMITS_SQL} l ON m.metric = l.metric "
     "AND (l.limit_table IS NULL OR l.limit_table = m.table_name)"
 )
+
+
+def _validation_sql(con) -> str:
+    keep = keep_sql(con)
+    names = ", ".join(f"'{chk.column}_invalid'" for chk in con.checks)
+    fails = ", ".join(f"CAST(count_if(NOT {rule_sql(chk.rule.name, chk.column)}) AS BIGINT)"
+                      for chk in con.checks)
+    return (
+        f"SELECT '{con.table}' AS table_name, CAST(count_if({keep}) AS BIGINT) AS valid_rows, "
+        f"CAST(count(*) - count_if({keep}) AS BIGINT) AS invalid_rows, "
+        f"CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * count_if({keep}) / count(*), 2) "
+        f"END AS valid_percentage, MAP([{names}], [{fails}]) AS validation_details FROM {con.table}"
+    )
+
+
+VALIDATION_RESULT_SQL = _union(_validation_sql(con) for con in C.CONTRACTS)

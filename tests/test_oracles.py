@@ -51,6 +51,7 @@ CASES = [
     (RP.duplicate_keys, RP.DUPLICATE_KEYS_SQL),
     (RP.schema_inference, RP.SCHEMA_INFERENCE_SQL),
     (RP.threshold_check, RP.THRESHOLD_CHECK_SQL),
+    (RP.validation_result, RP.VALIDATION_RESULT_SQL),
     (ST.parquet_sink, ST.PARQUET_SINK_SQL),
     (ST.parquet_partitioned_sink, ST.PARQUET_PARTITIONED_SINK_SQL),
     (ST.parquet_scan, ST.PARQUET_SCAN_SQL),
