@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..sources.tables import read_table
+from .common import Memory
 
 #: How the vocabulary splits a text before merging; \\p{White_Space} is what \\s means there.
 SPLIT = regex.compile(
@@ -45,7 +46,7 @@ class ByteBpe:
         #: The rank of two tokens joined, by the first one's id times 65,536 plus the second one's.
         self.joined = {self.ranks[t[:i]] << 16 | self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
                        for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
-        self.known: dict[str, bytes] = {}
+        self.runs = Memory(self._run, REMEMBERED)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -97,12 +98,7 @@ class ByteBpe:
         else:
             first, *rest = text.split(" ")
             runs = [first, *map(" ".__add__, rest)]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for run in set(runs).difference(known):
-            known[run] = self._run(run)
-        return b"".join(map(known.__getitem__, runs))
+        return b"".join(map(self.runs.__getitem__, runs))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that ids stand for."""

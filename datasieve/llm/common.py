@@ -52,3 +52,23 @@ def with_results(df: DataFrame, row: str, **columns: Column) -> DataFrame:
     kept = [F.col(row).getField(c).alias(c) for c in df.schema[row].dataType.names
             if c.lower() not in {n.lower() for n in columns}]
     return df.select(*kept, *[c.alias(n) for n, c in columns.items()])
+
+
+def about(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by the hash of ``key``: the same every time."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+class Memory(dict):
+    """Results of ``compute`` by argument; starts afresh at ``limit`` entries, which bounds a worker's memory."""
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.compute(key)
+        return value

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..sources.tables import read_table
-from .common import stored
+from .common import Memory, stored
 from .components import components
 
 TREES = 32
@@ -48,17 +48,12 @@ class Signer:
         self.odd = random.integers(0, 1 << 31, (TREES * prefix, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.add = random.integers(0, 1 << 32, (TREES * prefix, 1), dtype=np.uint32)
         self.mix = random.integers(0, 1 << 63, max(n, prefix), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.known: dict[str, int] = {}
+        self.hashes = Memory(xxhash.xxh3_64_intdigest, REMEMBERED)
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The distinct hashes of the text's n-grams; a shorter text is one n-gram, an empty one has none."""
         words = (text or "").split()
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
         n = min(self.n, len(words))
         if not n:
             return np.empty(0, np.uint32)
