@@ -14,14 +14,15 @@ from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..sources.tables import read_table
-from .common import Memory
+from .common import packed, with_results
 
 #: How the vocabulary splits a text before merging; \\p{White_Space} is what \\s means there.
 SPLIT = regex.compile(
@@ -31,7 +32,9 @@ SPLIT = regex.compile(
 RUNS = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 UNEVEN_SPACE = regex.compile(r"\p{White_Space} ")
 #: Words whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
+#: Longer pieces are merged on their own, shorter ones many at a time.
+SHORT = 64
 NO_PAIR = 1 << 62
 
 
@@ -46,7 +49,9 @@ class ByteBpe:
         #: The rank of two tokens joined, by the first one's id times 65,536 plus the second one's.
         self.joined = {self.ranks[t[:i]] << 16 | self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
                        for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
-        self.runs = Memory(self._run, REMEMBERED)
+        pairs = sorted(self.joined.items())
+        self.pair_keys, self.pair_ranks = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        self.runs: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -85,49 +90,105 @@ class ByteBpe:
                     tree[k] = value = lower
         return [x for x in ids if x is not None]
 
-    def _run(self, run: str) -> bytes:
-        ids = chain.from_iterable(self.merge(p.encode()) for p in SPLIT.findall(run))
-        return b"".join(x.to_bytes(4, "little") for x in ids)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if UNEVEN_SPACE.search(text):
-            runs = RUNS.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            runs = [first, *map(" ".__add__, rest)]
-        return b"".join(map(self.runs.__getitem__, runs))
+    def _leaves(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Leaves for pairs of ids at these places; a negative id makes no pair."""
+        keys = left << 16 | right
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        known = (self.pair_keys[found] == keys) & (left >= 0) & (right >= 0)
+        return np.where(known, self.pair_ranks[found] << 32 | at, NO_PAIR)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of many pieces of at most ``SHORT`` bytes: a tree for each, merged side by side."""
+        lengths = np.array([len(p) for p in pieces])
+        n, size = len(pieces), 1 << int(lengths.max()).bit_length()
+        read = np.frombuffer(b"".join(p.ljust(size, b"\0") for p in pieces), np.uint8).reshape(n, size)
+        places = np.arange(size)
+        # One more place at each end stands for what lies outside the piece.
+        ids = np.full((n, size + 2), -1, np.int64)
+        ids[:, 1:-1] = np.where(places < lengths[:, None], np.array(self.bytes)[read], -1)
+        after = np.tile(np.arange(1, size + 3), (n, 1))
+        before = np.tile(np.arange(-1, size + 1), (n, 1))
+        tree = np.full((n, 2 * size), NO_PAIR)
+        tree[:, size:] = self._leaves(ids[:, 1:-1], ids[:, 2:], places)
+        for k in range(size - 1, 0, -1):
+            tree[:, k] = np.minimum(tree[:, 2 * k], tree[:, 2 * k + 1])
+        while len(live := np.flatnonzero(tree[:, 1] < NO_PAIR)):
+            least = tree[live, 1]
+            i = (least & 0xFFFFFFFF) + 1
+            gone, left = after[live, i], before[live, i]
+            right = after[live, gone]
+            ids[live, i], ids[live, gone] = least >> 32, -1
+            after[live, i], before[live, right] = right, i
+            merged, inner = ids[live, i], left > 0
+            changes = ((live, gone, np.full(len(live), NO_PAIR)),
+                       (live, i, self._leaves(merged, ids[live, right], i - 1)),
+                       (live[inner], left[inner], self._leaves(ids[live, left], merged, left - 1)[inner]))
+            for rows, at, leaf in changes:
+                k = size + at - 1
+                tree[rows, k] = leaf
+                for _ in range(size.bit_length() - 1):
+                    k = k >> 1
+                    tree[rows, k] = np.minimum(tree[rows, 2 * k], tree[rows, 2 * k + 1])
+        kept = ids >= 0
+        packed, ends = ids[kept].astype("<u4").tobytes(), 4 * kept.sum(axis=1).cumsum()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def learn(self, runs: set[str]) -> None:
+        """Encodes runs of white space and words and remembers their ids."""
+        pieces = {run: [p.encode() for p in SPLIT.findall(run)] for run in runs}
+        found = {}
+        by_length: dict[int, list[bytes]] = {}
+        for piece in set(chain.from_iterable(pieces.values())):
+            if piece in self.ranks or len(piece) > SHORT:
+                found[piece] = np.array(self.merge(piece), "<u4").tobytes()
+            else:
+                by_length.setdefault(len(piece).bit_length(), []).append(piece)
+        for alike in by_length.values():
+            for start in range(0, len(alike), 8192):
+                part = alike[start:start + 8192]
+                found.update(zip(part, self.merge_short(part), strict=True))
+        self.runs.update((run, b"".join(map(found.__getitem__, parts))) for run, parts in pieces.items())
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of texts as little-endian unsigned 32-bit integers; none for null."""
+        out = []
+        for start in range(0, len(texts), 2048):
+            part = [_runs(t) for t in texts[start:start + 2048]]
+            every = set().union(*part)
+            if len(self.runs) > REMEMBERED:
+                self.runs.clear()
+            self.learn(every.difference(self.runs))
+            out += [b"".join(map(self.runs.__getitem__, runs)) for runs in part]
+        return out
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that ids stand for."""
         return b"".join(map(self.tokens.__getitem__, memoryview(ids or b"").cast("I")))
 
 
+def _runs(text: str | None) -> list[str]:
+    """The text's runs of white space and the word behind; most have one space and need no pattern."""
+    if not text:
+        return []
+    if UNEVEN_SPACE.search(text):
+        return RUNS.findall(text)
+    first, *rest = text.split(" ")
+    return [first, *map(" ".__add__, rest)]
+
+
 @cache
 def _vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def encoder(spark: SparkSession, rank_path: str):
-    """A function of a text column giving its ids, for the vocabulary in a local rank file of the driver."""
+def _shared_ranks(spark: SparkSession, rank_path: str):
     with open(rank_path, "rb") as f:
-        shared = spark.sparkContext.broadcast(f.read())
-
-    @pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = _vocabulary(shared.value)
-        for batch in texts:
-            yield pd.Series([bpe.encode(t) for t in batch], dtype=object)
-
-    return encode
+        return spark.sparkContext.broadcast(f.read())
 
 
 def decoder(spark: SparkSession, rank_path: str):
-    """A function of a column of ids giving the bytes they stand for."""
-    with open(rank_path, "rb") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+    """A function of a column of ids giving the bytes they stand for, for a rank file the driver can read."""
+    shared = _shared_ranks(spark, rank_path)
 
     @pandas_udf("binary")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -138,15 +199,24 @@ def decoder(spark: SparkSession, rank_path: str):
     return decode
 
 
-def tokenize(docs: DataFrame, rank_path: str, text: Column | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` (4 bytes each, little-endian), ``n_tokens`` and the ``decoded`` bytes.
 
     A null text counts as empty and has no ids. Texts are never cut; repeated
     rows come out alike. Result columns replace columns of their name.
     """
-    encode, decode = encoder(docs.sparkSession, rank_path), decoder(docs.sparkSession, rank_path)
-    ids = docs.withColumn("ids", encode(F.col("text") if text is None else text))
-    return ids.withColumns({"n_tokens": (F.length("ids") / 4).cast("long"), "decoded": decode("ids")})
+    shared = _shared_ranks(docs.sparkSession, rank_path)
+
+    @pandas_udf("ids binary, decoded binary")
+    def there_and_back(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = _vocabulary(shared.value)
+        for batch in texts:
+            ids = bpe.encode_all(batch.tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]}, dtype=object)
+
+    found = packed(docs, t=there_and_back(text))
+    return with_results(found, "row", ids=F.col("t.ids"), n_tokens=(F.length("t.ids") / 4).cast("long"),
+                        decoded=F.col("t.decoded"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
