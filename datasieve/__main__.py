@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,13 +30,14 @@ def main(argv: list[str] | None = None) -> int:
     from .plans import etl
 
     spark = SparkSession.builder.appName("datasieve").getOrCreate()
+    start = time.monotonic()
     reports, found = etl.run_etl(spark, args.input, args.output,
                                  dataset_prefix=args.dataset_prefix, on_breach=args.on_breach,
                                  parallel_tables=args.parallel_tables,
                                  quarantine_prefix=args.quarantine)
     report = etl.report_frame(spark, reports)
     report.show(truncate=False)
-    etl.run_summary(report, found).show(truncate=False)
+    etl.run_summary(report, found, time.monotonic() - start).show(truncate=False)
     return 1 if any(r.status == "failed" for r in reports) else 0
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .functions import rules as R
-from .functions.parsing import parse_datetime, parse_number, quote, sql_string
+from .functions.parsing import parse_datetime, parse_number, quote, sql_string, whole_number
 
 PURCHASE_MONTH = "order_purchase_month_and_year"
 
@@ -31,6 +31,11 @@ class Check:
     def passes_sql(self) -> str:
         return self.rule.passes_sql(quote(self.column))
 
+    @property
+    def failure_key(self) -> str:
+        """The name under which failures of this check are counted."""
+        return f"{self.column.removesuffix('_prefix')}_invalid"
+
     def passes(self) -> Column:
         return F.expr(self.passes_sql())
 
@@ -100,7 +105,7 @@ class Contract:
             if kind == "double":
                 c = parse_number(name)
             elif kind == "bigint":
-                c = parse_number(name).try_cast("bigint")
+                c = whole_number(name)
             elif kind == "timestamp_ntz":
                 c = parse_datetime(name)
             out.append(c.alias(name))

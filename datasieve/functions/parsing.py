@@ -66,6 +66,11 @@ def parse_number(c: Column | str) -> Column:
     return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
 
 
+def whole_number(name: str) -> Column:
+    """The bigint value of a whole number written as text, exactly; null beyond its range."""
+    return F.regexp_extract(name, NUMBER_PATTERN, 1).try_cast("decimal(38,10)").try_cast("bigint")
+
+
 def is_datetime(c: Column | str) -> Column:
     """True for a real date-time written exactly yyyy-MM-dd HH:mm:ss; null gives false."""
     if isinstance(c, str):

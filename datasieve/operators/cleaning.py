@@ -109,7 +109,11 @@ def remove_rejects(df: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     time adaptive execution broadcasts that side when it measures small.
     """
     keys = rejected.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(keys, on=key, how="left_anti")
+    # Null keys match nothing; a second key spreads them over the tasks.
+    others = [c for c in df.columns if c != key] or [key]
+    spread = F.when(df[key].isNull(), F.pmod(F.xxhash64(*[df[c] for c in others]), F.lit(1024))).otherwise(0)
+    keys = keys.select(F.col(key).alias("_key"), F.lit(0).cast("bigint").alias("_spread"))
+    return df.join(keys, (df[key] == keys["_key"]) & (spread == keys["_spread"]), "left_anti")
 
 
 def validate(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -117,7 +121,7 @@ def validate(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame, D
 
     stats is one row: valid_rows, invalid_rows, valid_percentage (rounded
     half-even to 2 places, 0.0 for no rows) and validation_details, a map from
-    ``<column>_invalid`` to the number of rows failing that column's check.
+    each check's failure key to the number of rows failing it.
     It is one aggregate over the input, whatever the number of checks.
     """
     keep = contract.keep()
@@ -125,7 +129,7 @@ def validate(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame, D
     aggs += [F.expr(f"count_if(NOT {chk.passes_sql()})").alias(f"_f{i}")
              for i, chk in enumerate(contract.checks)]
     details = F.create_map(*[x for i, chk in enumerate(contract.checks)
-                             for x in (F.lit(f"{chk.column}_invalid"), F.col(f"_f{i}"))])
+                             for x in (F.lit(chk.failure_key), F.col(f"_f{i}"))])
     n, k = F.col("_n"), F.col("_k")
     stats = df.agg(*aggs).select(
         k.alias("valid_rows"), (n - k).alias("invalid_rows"),

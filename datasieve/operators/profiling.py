@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import datetime_sql, number_sql, quote, sql_string
+from ..functions.parsing import datetime_sql, quote, sql_string
 from .verdicts import value_counts_of
 
 PAD_PATTERN = r"\A\s|\s\z"
-INTEGER_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DOUBLE_PATTERN = r"\A(?:[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN)\z"
 
 
 def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -85,30 +86,24 @@ def infer_schema(df: DataFrame, table_name: str, columns: Sequence[str] | None =
     """The narrowest type all non-null values of each text column fit.
 
     Candidates from narrow to wide: bigint (whole numbers in range), double
-    (decimal numbers), timestamp_ntz (yyyy-MM-dd HH:mm:ss), else string. A
-    column with no non-null value stays string.
+    (decimal numbers, NaN and Infinity), timestamp (yyyy-MM-dd HH:mm:ss), else
+    string. A column with no non-null value stays string.
     """
     columns = list(columns or df.columns)
-    aggs = ["count(1) AS _rows"]
+    aggs, rows = [], []
     for i, c in enumerate(columns):
         ref = f"CAST({quote(c)} AS STRING)"
         aggs += [
-            f"count({ref}) AS _nn{i}",
-            f"count(try_cast(regexp_extract({ref}, {sql_string(INTEGER_PATTERN)}, 1) AS BIGINT))"
-            f" AS _l{i}",
-            f"count({number_sql(ref)}) AS _d{i}",
-            f"count_if({datetime_sql(ref)}) AS _t{i}",
+            f"count({ref}) AS n{i}",
+            f"count(try_cast(nullif(regexp_extract({ref}, {sql_string(INTEGER_PATTERN)}, 0), '') AS BIGINT)) AS l{i}",
+            f"count_if({ref} RLIKE {sql_string(DOUBLE_PATTERN)}) AS d{i}",
+            f"count_if({datetime_sql(ref)}) AS t{i}",
         ]
-    rows = ", ".join(
-        f"named_struct('column_name', {sql_string(c)}, 'non_null', _nn{i}, 'as_bigint', _l{i}, "
-        f"'as_double', _d{i}, 'as_timestamp', _t{i})" for i, c in enumerate(columns))
-    inferred = ("CASE WHEN non_null = 0 THEN 'string' WHEN as_bigint = non_null THEN 'bigint' "
-                "WHEN as_double = non_null THEN 'double' "
-                "WHEN as_timestamp = non_null THEN 'timestamp_ntz' ELSE 'string' END")
-    return (df.selectExpr(*aggs)
-            .selectExpr(f"{sql_string(table_name)} AS table_name", "_rows AS rows",
-                        f"inline(array({rows}))")
-            .selectExpr("*", f"{inferred} AS inferred_type"))
+        kind = (f"CASE WHEN n{i} = 0 THEN 'string' WHEN l{i} = n{i} THEN 'bigint' WHEN d{i} = n{i} THEN 'double' "
+                f"WHEN t{i} = n{i} THEN 'timestamp' ELSE 'string' END")
+        rows.append(f"named_struct('column_name', {sql_string(c)}, 'non_null', n{i}, 'inferred_type', {kind})")
+    return df.selectExpr(*aggs).selectExpr(f"{sql_string(table_name)} AS table_name",
+                                           f"inline(array({', '.join(rows)}))")
 
 
 def top_values(counted: DataFrame, group: Sequence[str], k: int = 5, buckets: int = 64) -> DataFrame:

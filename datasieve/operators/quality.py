@@ -65,8 +65,8 @@ def check_thresholds(metrics: DataFrame, limits: DataFrame) -> DataFrame:
     """Test metrics against inclusive floors and ceilings.
 
     ``metrics`` has (table_name, metric, value); ``limits`` has (metric,
-    threshold, bound) with bound 'floor' (value >= threshold passes) or
-    'ceiling' (value <= threshold passes), optionally per table_name (null
+    limit, kind) with kind 'floor' (value >= limit passes) or 'ceiling'
+    (value <= limit passes), optionally per table_name (null
     applies to all tables). Spark chooses the join strategy from the sizes it
     knows or measures; a few limit rows end up broadcast.
     """
@@ -80,11 +80,11 @@ def check_thresholds(metrics: DataFrame, limits: DataFrame) -> DataFrame:
         & (lim["_limit_table"].isNull() | (lim["_limit_table"] == metrics["table_name"])),
         "inner",
     )
-    v, t = metrics["value"], lim["threshold"]
-    passed = F.when(lim["bound"] == "floor", v >= t).otherwise(v <= t)
+    v, t = metrics["value"], lim["limit"]
+    passed = F.when(lim["kind"] == "floor", v >= t).otherwise(v <= t)
     return joined.select(
-        metrics["table_name"], metrics["metric"], v.alias("value"), t.alias("threshold"),
-        lim["bound"], F.coalesce(passed, F.lit(False)).alias("passed"),
+        metrics["table_name"], metrics["metric"], v.alias("value"), t.alias("limit"),
+        lim["kind"], F.coalesce(passed, F.lit(False)).alias("passed"),
     )
 
 

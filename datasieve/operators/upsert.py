@@ -3,8 +3,8 @@
 Merging is a max over a ranking struct per key: associative, commutative and
 idempotent, so merging the same rows again, in any order or batch split,
 gives the same result, and a retried or replayed batch cannot double-apply.
-The max is a hash aggregate with map-side combine, so a key repeated in a
-third of all rows is reduced per task before the shuffle.
+Spark sorts rows by key for a max over structs and combines them before the
+shuffle, so a key repeated in a third of all rows is reduced per task.
 """
 
 from __future__ import annotations

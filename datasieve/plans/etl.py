@@ -20,17 +20,21 @@ from .ingest import REPORT_SCHEMA, TableReport, ingest_table
 def route_files(spark: SparkSession, input_prefix: str, output_prefix: str,
                 contracts: Sequence[Contract] = CONTRACTS,
                 dataset_prefix: str = "shop") -> tuple[int, dict[str, tuple[list[str], str]]]:
-    """(files found, {table: (paths, output path)}) for the CSV files under a prefix."""
-    listing = list_objects(spark, input_prefix, glob="*.csv")
+    """(files found, {table: (paths, output path)}) for the CSV files under a prefix.
+
+    A table whose files are all empty has no paths.
+    """
+    listing = list_objects(spark, input_prefix, ".csv").cache()
     routes = file_routing(listing, "", output_prefix, contracts, dataset_prefix)
-    found = 0
+    found = listing.count()
     by_table: dict[str, tuple[list[str], str]] = {}
-    for r in routes.select("path", "table_name", "output_path").collect():
-        found += 1
-        if r["table_name"] is None:
-            continue
+    sizes = listing.select("path", "size_bytes")
+    routed = routes.where("routed").select("path", "table_name", "output_path").join(sizes, "path")
+    for r in routed.collect():
         paths, _ = by_table.setdefault(r["table_name"], ([], r["output_path"]))
-        paths.append(r["path"])
+        if r["size_bytes"]:
+            paths.append(r["path"])
+    listing.unpersist()
     return found, by_table
 
 
@@ -63,6 +67,8 @@ def run_etl(spark: SparkSession, input_prefix: str, output_prefix: str,
         # a small table is not queued behind a large one.
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"datasieve-{con.name}")
         paths, output_path = routes[con.name]
+        if not paths:
+            return TableReport(con.name, "failed", 0, 0, 0, 0.0, "empty")
         quarantine = None
         if quarantine_prefix:
             quarantine = quarantine_prefix.rstrip("/") + f"/{con.dataset}/"
@@ -88,16 +94,17 @@ def report_frame(spark: SparkSession, reports: Sequence[TableReport]) -> DataFra
     return spark.createDataFrame([r.row() for r in reports], REPORT_SCHEMA)
 
 
-def run_summary(report: DataFrame, files_found: int) -> DataFrame:
+def run_summary(report: DataFrame, files_found: int, elapsed_seconds: float) -> DataFrame:
     """Totals of one run: files found, tables processed, failed and missing,
-    rows in and out over successful tables only."""
+    rows in and out over successful tables only, and how long it took."""
     ok = F.col("status") == "success"
     return report.agg(
         F.lit(files_found).cast("bigint").alias("files_found"),
         F.count_if(ok).alias("tables_processed"),
         F.count_if(F.col("status") == "failed").alias("tables_failed"),
         F.count_if(F.col("status") == "missing").alias("tables_missing"),
-        F.coalesce(F.sum(F.when(ok, F.col("rows_in"))), F.lit(0)).cast("bigint").alias("rows_in"),
+        F.coalesce(F.sum(F.when(ok, F.col("rows_in"))), F.lit(0)).cast("bigint").alias("rows_in_total"),
         F.coalesce(F.sum(F.when(ok, F.col("rows_out"))), F.lit(0)).cast("bigint")
-        .alias("rows_out"),
+        .alias("rows_out_total"),
+        F.lit(float(elapsed_seconds)).alias("elapsed_seconds"),
     )

@@ -16,6 +16,7 @@ from ..functions.rule_sql import (
     datetime_ok_sql, failed_columns_sql, keep_sql, number_sql, rule_sql,
 )
 from ..operators import profiling, quality
+from ..operators.cleaning import validate
 from ..operators.verdicts import rule_report as _rule_report
 from ..operators.verdicts import union_frames, value_verdicts_of
 from ..session import work_dir
@@ -216,20 +217,14 @@ def top_invalid_values(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return top.select("table_name", "column_name", F.col("rank").cast("int"), "value", "rows")
 
 
+#: The contracts a table is validated by: customers with their postal code.
+VALIDATED = tuple(C.CUSTOMERS_WITH_ZIP if con is C.CUSTOMERS else con for con in C.CONTRACTS)
+
+
 def validation_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table: valid and invalid rows, valid % and per-column failure counts."""
-    def one(df, con):
-        acc = quality.row_accounting(df, con)
-        fails = F.create_map(*[x for i, chk in enumerate(con.checks)
-                               for x in (F.lit(f"{chk.column}_invalid"), F.col(f"_f{i}"))])
-        per_col = df.agg(*[F.expr(f"count_if(NOT {chk.passes_sql()})").alias(f"_f{i}")
-                           for i, chk in enumerate(con.checks)]).select(fails.alias("details"))
-        return acc.crossJoin(per_col).select(
-            "table_name", F.col("rows_out").alias("valid_rows"),
-            F.col("rows_dropped").alias("invalid_rows"),
-            F.bround(quality.pct(F.col("rows_out"), F.col("rows_in")), 2).alias("valid_percentage"),
-            F.col("details").alias("validation_details"))
-    return _each(spark, tables_dir, one)
+    return _each(spark, tables_dir, lambda df, con: validate(df, con)[2].select(
+        F.lit(con.table).alias("table_name"), "*"), VALIDATED)
 
 
 def _table_metrics(df, con) -> DataFrame:
@@ -244,7 +239,7 @@ def _table_metrics(df, con) -> DataFrame:
     if con.identifiers:
         worst = (f"greatest({', '.join(f'z{i}' for i in range(len(con.identifiers)))})"
                  if len(con.identifiers) > 1 else "z0")
-        items.append("named_struct('metric', 'identifier_null_pct', "
+        items.append("named_struct('metric', 'critical_null_pct', "
                      f"'value', coalesce(try_divide({worst} * 100.0D, n), 0.0D))")
     return df.selectExpr(*aggs).selectExpr(f"{sql_string(con.table)} AS table_name",
                                            f"inline(array({', '.join(items)}))")
@@ -254,22 +249,27 @@ def threshold_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table metrics tested against inclusive floors and ceilings.
 
     Metrics: valid_pct (floor: the table's threshold), drop_pct (ceiling 20),
-    duplicate_pct of the business key (ceiling 1) and the largest null share
-    of an identifier column (ceiling 5). Each table is read twice: one
-    aggregate for the row metrics, one key aggregation for duplicates.
+    duplicate_pct, the share of rows that repeat another whole row (ceiling
+    1), and critical_null_pct, the largest null share of an identifier column
+    (ceiling 5). Each table is read twice: one aggregate for the row metrics,
+    one aggregation of whole rows for duplicates.
     """
-    rows = _each(spark, tables_dir, _table_metrics)
-    dup = duplicate_rate_check(spark, tables_dir).select(
-        "table_name", F.lit("duplicate_pct").alias("metric"), F.col("duplicate_pct").alias("value"))
-    metrics = union_frames([rows, dup])
+    metrics = union_frames([_each(spark, tables_dir, _table_metrics), _each(spark, tables_dir, _repeated_rows)])
     limit_rows = [(t, "valid_pct", th, "floor") for t, th in THRESHOLDS.items()] + [
         (None, "drop_pct", 20.0, "ceiling"), (None, "duplicate_pct", 1.0, "ceiling"),
-        (None, "identifier_null_pct", 5.0, "ceiling")]
+        (None, "critical_null_pct", 5.0, "ceiling")]
     limits = spark.createDataFrame(
-        limit_rows, "table_name string, metric string, threshold double, bound string")
+        limit_rows, "table_name string, metric string, limit double, kind string")
     return quality.check_thresholds(metrics, limits)
 
 
+def _repeated_rows(df, con) -> DataFrame:
+    distinct = df.groupBy(*[F.col(quote(c)) for c in df.columns]).count()
+    share = F.try_divide((F.sum("count") - F.count("*")) * 100.0, F.sum("count"))
+    return distinct.agg(F.coalesce(share, F.lit(0.0)).alias("value")).select(
+        F.lit(con.table).alias("table_name"), F.lit("duplicate_pct").alias("metric"), "value")
+
+
 # -- the same reports in SQL, over the raw tables registered as views -----------
 
 def _union(parts) -> str:
@@ -425,17 +425,14 @@ DUPLICATE_KEYS_SQL = _union(
 )
 
 SCHEMA_INFERENCE_SQL = (
-    "SELECT *, CASE WHEN non_null = 0 THEN 'string' WHEN as_bigint = non_null THEN 'bigint' "
-    "WHEN as_double = non_null THEN 'double' WHEN as_timestamp = non_null THEN 'timestamp_ntz' "
-    "ELSE 'string' END AS inferred_type FROM (" + _union(
-    f"SELECT '{con.table}' AS table_name, count(*) AS rows, '{c}' AS column_name, "
-    f"count({c}) AS non_null, "
-    f"count(TRY_CAST(regexp_extract({c}, '\\A\\s*([+-]?[0-9]+)\\s*\\z', 1) AS BIGINT)) "
-    "AS as_bigint, "
-    f"count({number_sql(c)}) AS as_double, "
-    f"CAST(count_if({datetime_ok_sql(c)}) AS BIGINT) AS as_timestamp FROM {con.table}"
-    for con in C.CONTRACTS for c in con.columns
-) + ")"
+    "SELECT table_name, column_name, non_null, CASE WHEN non_null = 0 THEN 'string' "
+    "WHEN as_bigint = non_null THEN 'bigint' WHEN as_double = non_null THEN 'double' "
+    "WHEN as_timestamp = non_null THEN 'timestamp' ELSE 'string' END AS inferred_type FROM (" + _union(
+        f"SELECT '{con.table}' AS table_name, '{c}' AS column_name, count({c}) AS non_null, "
+        f"count(TRY_CAST(regexp_extract({c}, '{profiling.INTEGER_PATTERN}') AS BIGINT)) AS as_bigint, "
+        f"count_if(regexp_matches({c}, '{profiling.DOUBLE_PATTERN}')) AS as_double, "
+        f"count_if({datetime_ok_sql(c)}) AS as_timestamp FROM {con.table}"
+        for con in C.CONTRACTS for c in con.columns) + ")"
 )
 
 
@@ -459,7 +456,7 @@ TOP_INVALID_VALUES_SQL = (
 def _identifier_nulls_sql(con) -> str:
     counts = [f"count_if({c} IS NULL)" for c in con.identifiers]
     worst = f"greatest({', '.join(counts)})" if len(counts) > 1 else counts[0]
-    return (f"SELECT '{con.table}' AS table_name, 'identifier_null_pct' AS metric, "
+    return (f"SELECT '{con.table}' AS table_name, 'critical_null_pct' AS metric, "
             f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * {worst} / count(*) END AS value "
             f"FROM {con.table}")
 
@@ -468,22 +465,23 @@ _LIMITS_SQL = (
     "(SELECT * FROM (VALUES "
     + ", ".join(f"('{t}', 'valid_pct', {th}, 'floor')" for t, th in THRESHOLDS.items())
     + ", (NULL, 'drop_pct', 20.0, 'ceiling'), (NULL, 'duplicate_pct', 1.0, 'ceiling'), "
-    "(NULL, 'identifier_null_pct', 5.0, 'ceiling')) AS l(limit_table, metric, threshold, bound))"
+    "(NULL, 'critical_null_pct', 5.0, 'ceiling')) AS l(limit_table, metric, bound, kind))"
 )
 
 THRESHOLD_CHECK_SQL = (
     "SELECT m.table_name, m.metric, CAST(m.value AS DOUBLE) AS value, "
-    "CAST(l.threshold AS DOUBLE) AS threshold, l.bound, "
-    "coalesce(CASE WHEN l.bound = 'floor' THEN m.value >= l.threshold "
-    "ELSE m.value <= l.threshold END, false) AS passed FROM ("
+    "CAST(l.bound AS DOUBLE) AS \"limit\", l.kind, "
+    "coalesce(CASE WHEN l.kind = 'floor' THEN m.value >= l.bound "
+    "ELSE m.value <= l.bound END, false) AS passed FROM ("
     "SELECT table_name, 'valid_pct' AS metric, "
     "CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_out / rows_in END AS value "
     f"FROM ({ROW_ACCOUNTING_SQL}) UNION ALL "
     "SELECT table_name, 'drop_pct' AS metric, "
     "CASE WHEN rows_in = 0 THEN 0.0 ELSE 100.0 * rows_dropped / rows_in END AS value "
     f"FROM ({ROW_ACCOUNTING_SQL}) UNION ALL "
-    "SELECT table_name, 'duplicate_pct' AS metric, duplicate_pct AS value "
-    f"FROM ({DUPLICATE_RATE_CHECK_SQL}) UNION ALL "
+    + _union(f"SELECT '{con.table}' AS table_name, 'duplicate_pct' AS metric, CASE WHEN count(*) = 0 THEN 0.0 "
+             f"ELSE 100.0 * (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {con.table}))) / count(*) END "
+             f"AS value FROM {con.table}" for con in C.CONTRACTS) + " UNION ALL "
     + _union(_identifier_nulls_sql(con) for con in C.CONTRACTS if con.identifiers)
     + f") m JOIN {_LIMITS_SQL} l ON m.metric = l.metric "
     "AND (l.limit_table IS NULL OR l.limit_table = m.table_name)"
@@ -492,7 +490,7 @@ THRESHOLD_CHECK_SQL = (
 
 def _validation_sql(con) -> str:
     keep = keep_sql(con)
-    names = ", ".join(f"'{chk.column}_invalid'" for chk in con.checks)
+    names = ", ".join(f"'{chk.failure_key}'" for chk in con.checks)
     fails = ", ".join(f"CAST(count_if(NOT {rule_sql(chk.rule.name, chk.column)}) AS BIGINT)"
                       for chk in con.checks)
     return (
@@ -503,4 +501,4 @@ def _validation_sql(con) -> str:
     )
 
 
-VALIDATION_RESULT_SQL = _union(_validation_sql(con) for con in C.CONTRACTS)
+VALIDATION_RESULT_SQL = _union(_validation_sql(con) for con in VALIDATED)

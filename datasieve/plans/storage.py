@@ -17,6 +17,7 @@ from ..operators.upsert import latest_per_key, merge
 from ..session import work_dir
 from ..sources.sinks import read_parquet, write_parquet, write_quarantine
 from ..sources.tables import conform, read_contract_table, table_path
+from ..sources.versions import read_buckets, replace_buckets
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -71,57 +72,34 @@ def published_text_schema(contract):
                          for c in contract.output_columns()])
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a target that does not exist yet starts empty
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+#: Buckets of an upsert target; a key never leaves its bucket.
+TARGET_BUCKETS = 64
 
 
-def upsert_into(spark: SparkSession, target_path: str, updates: DataFrame, key: str,
-                ranking, partition_by: str | None = None) -> None:
-    """Merge ``updates`` into the Parquet table at ``target_path`` by ``key``.
+def upsert_into(spark: SparkSession, target_path: str, updates: DataFrame, key: str, ranking) -> None:
+    """Merge ``updates`` into the table at ``target_path`` by ``key``.
 
-    With ``partition_by``, only the partitions the updates touch are read,
-    merged and replaced (dynamic partition overwrite): those holding an
-    incoming row and those holding an existing version of an incoming key.
-    The list of touched partition values is the only thing collected. The
-    merged rows are checkpointed to the shared checkpoint folder first, which
-    cuts their lineage to the files being replaced.
+    The target is split by the hash of the key, so every version of a key is
+    in one bucket, and only buckets that receive rows are read and replaced.
+    The new version becomes visible once it is complete. Only the numbers of
+    the touched buckets reach the driver.
     """
-    best = latest_per_key(updates, key, ranking)
-    existing = _read_if_exists(spark, target_path)
-    writer_opts = {"compression": "snappy"}
-    if existing is None:
-        merged = best
-        mode_opts = {"partitionOverwriteMode": "static"}
-    elif partition_by is None:
-        merged = merge(existing, best, key, ranking)
-        mode_opts = {"partitionOverwriteMode": "static"}
-    else:
-        holding = (existing.select(key, partition_by)
-                   .join(best.select(key), key, "left_semi").select(partition_by))
-        touched = [r[0] for r in best.select(partition_by).union(holding).distinct().collect()]
-        values = [v for v in touched if v is not None]
-        cond = F.col(partition_by).isin(values)
-        if len(values) < len(touched):
-            cond = cond | F.col(partition_by).isNull()
-        merged = merge(existing.where(cond), best, key, ranking)
-        mode_opts = {"partitionOverwriteMode": "dynamic"}
-    merged = merged.checkpoint(eager=True)
-    writer = merged.write.mode("overwrite").options(**writer_opts, **mode_opts)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target_path)
+    bucket = F.pmod(F.hash(key), F.lit(TARGET_BUCKETS))
+    touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+    if touched:
+        existing = read_buckets(spark, target_path, updates.schema, touched)
+        replace_buckets(spark, target_path, merge(existing, updates, key, ranking), bucket)
 
 
 def upsert_orders(spark: SparkSession, target_path: str, updates: DataFrame) -> DataFrame:
-    """Upsert cleaned orders into the target partitioned by purchase month; read back."""
-    upsert_into(spark, target_path, updates, "order_id", [F.col(c) for c in ORDER_RANKING],
-                C.PURCHASE_MONTH)
-    return read_parquet(spark, target_path, published_text_schema(C.ORDERS))
+    """Upsert cleaned orders into the target; read back."""
+    upsert_into(spark, target_path, updates, "order_id", [F.col(c) for c in ORDER_RANKING])
+    return read_orders_target(spark, target_path)
+
+
+def read_orders_target(spark: SparkSession, target_path: str) -> DataFrame:
+    """The current version of every order."""
+    return read_buckets(spark, target_path, published_text_schema(C.ORDERS))
 
 
 def orders_upsert(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Object listings as DataFrames: list, inventory, look up, route and summarise files.
 
 A listing is a DataFrame of (path, size_bytes, modified_at), one row per
-stored object. ``list_objects`` builds one from real storage with Spark's
-``binaryFile`` source (file contents are never read); every other operator
+stored object. ``list_objects`` builds one from real storage (file
+contents are never read); every other operator
 works on any listing, so the same code serves an object-store inventory
 report loaded as a table.
 """
@@ -19,18 +19,23 @@ from ..functions.paths import base_name, folder, object_key
 from ..functions.sizes import GB, KB, MB, format_size, size_in
 
 
-def list_objects(spark: SparkSession, prefix: str, glob: str | None = None) -> DataFrame:
+def list_objects(spark: SparkSession, prefix: str, suffix: str = "") -> DataFrame:
     """(path, size_bytes, modified_at) of every file under ``prefix``, recursively.
 
-    Only file metadata is selected, so the source never reads contents. Like
-    every Spark file source it skips names starting with '_' or '.'.
+    The storage's own listing is read: Spark's file sources would skip empty
+    files and everything named with a leading '_' or '.'. Only names, sizes
+    and times pass through the driver, never contents.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(prefix).select(
-        F.col("path"), F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
+    root = spark._jvm.org.apache.hadoop.fs.Path(prefix)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    rows = []
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath().toString()
+        if path.endswith(suffix):
+            rows.append((path, status.getLen(), status.getModificationTime()))
+    listed = spark.createDataFrame(rows, "path string, size_bytes bigint, modified_ms bigint")
+    return listed.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
 
 
 def select_files(listing: DataFrame, prefix: str, suffix: str = "") -> DataFrame:
@@ -65,7 +70,10 @@ def file_lookup(requests: DataFrame, listing: DataFrame) -> DataFrame:
     splits skewed partitions; the listing side has each path once.
     """
     found = listing.select(F.col("path").alias("_path"), "size_bytes", "modified_at")
-    joined = requests.join(found, requests["path"] == found["_path"], "left")
+    # Null paths match nothing; a second key spreads them over the tasks.
+    spread = F.when(requests["path"].isNull(), F.pmod(F.xxhash64("request_id"), F.lit(1024))).otherwise(0)
+    joined = requests.join(found.withColumn("_spread", F.lit(0).cast("bigint")),
+                           (requests["path"] == found["_path"]) & (spread == F.col("_spread")), "left")
     return joined.select(
         "request_id", requests["path"], F.col("_path").isNotNull().alias("exists"),
         "size_bytes", "modified_at")

@@ -69,14 +69,22 @@ def write_quarantine(raw: DataFrame, contract: Contract, path: str,
     write_parquet(rejects(raw, contract, errors_column), path)
 
 
+#: The catalog database that holds registered datasets and nothing else.
+DATABASE = "datasieve"
+
+
 def register_table(spark: SparkSession, name: str, path: str,
-                   partitioned: bool = False) -> None:
-    """Register a Parquet dataset as an external catalog table.
+                   partitioned: bool = False) -> str:
+    """Register a Parquet dataset as an external catalog table; returns its full name.
 
-    Partitions of a partitioned table are discovered into the catalog, else
-    the table would read as empty.
+    Tables live in a database of their own, so no table of the user's is ever
+    replaced. Partitions of a partitioned table are discovered into the
+    catalog, else the table would read as empty.
     """
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    table = f"`{DATABASE}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
     if partitioned:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(table)
+    return table

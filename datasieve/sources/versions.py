@@ -1,0 +1,52 @@
+"""Tables replaced bucket by bucket, with every new version visible only once complete.
+
+A version is a folder ``version=<n>`` holding the buckets it replaces. Spark
+marks it complete with ``_SUCCESS`` as its last act, and readers take each
+bucket from its latest complete version. A write that is stopped part way
+changes nothing, and no file that a reader may need is ever overwritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The highest version number in use, and each bucket's latest complete version."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 0, {}
+    numbers = sorted(int(s.getPath().getName().partition("=")[2]) for s in fs.listStatus(root)
+                     if s.getPath().getName().startswith("version="))
+    latest: dict[int, int] = {}
+    for n in numbers:
+        version = jvm.org.apache.hadoop.fs.Path(root, f"version={n}")
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")):
+            for s in fs.listStatus(version):
+                if s.getPath().getName().startswith(f"{BUCKET}="):
+                    latest[int(s.getPath().getName().partition("=")[2])] = n
+    return (numbers[-1] if numbers else 0), latest
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """The table's current rows, or those of some buckets; empty where nothing is complete yet."""
+    _, latest = _versions(spark, path)
+    folders = [f"{path}/version={n}/{BUCKET}={b}" for b, n in sorted(latest.items())
+               if buckets is None or b in buckets]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, bucket: Column) -> None:
+    """Write ``rows`` as the new content of every bucket they fall into."""
+    last, _ = _versions(spark, path)
+    (rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+     .write.partitionBy(BUCKET).parquet(f"{path}/version={last + 1}"))

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import contracts as C
 from ..contracts import Contract
-from ..functions.parsing import parse_datetime
 from ..operators.cleaning import clean
 from ..operators.verdicts import _unpivot
 from ..sources.csv import NULL_MARKER
 from ..sources.sinks import read_parquet, write_parquet
+from ..sources.versions import read_buckets, replace_buckets
 
 
 def text_schema(contract: Contract) -> T.StructType:
@@ -52,7 +52,7 @@ def start_ingest(stream: DataFrame, output_path: str, checkpoint: str,
     readers of the output see only committed files, and a batch replayed
     after a restart is not written twice.
     """
-    kept = clean(stream, contract).select(*contract.typed_columns())
+    kept = clean(stream, contract).select(*contract.output_columns())
     writer = (kept.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if contract.partition_by:
@@ -72,12 +72,17 @@ def rule_counts(stream: DataFrame, contract: Contract = C.ORDERS) -> DataFrame:
         chk.rule.verdict(chk.column).alias(chk.column) for chk in contract.checks])
     pairs = _unpivot(verdicts, [chk.column for chk in contract.checks])
     v = F.col("value")
-    return pairs.groupBy("column_name").agg(
+    rules = F.create_map(*[F.lit(x) for chk in contract.checks for x in (chk.column, chk.rule.name)])
+    counts = pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(v == "valid").alias("valid"),
         F.count_if(v == "invalid").alias("invalid"),
         F.count_if(v == "null_skipped").alias("null_skipped"),
     )
+    share = lambda c: F.coalesce(F.round(F.try_divide(F.col(c) * 100.0, F.col("total")), 2), F.lit(0.0))
+    return counts.select("column_name", F.element_at(rules, F.col("column_name")).alias("rule"), "total", "valid",
+                         "invalid", "null_skipped", share("valid").alias("valid_pct"),
+                         share("invalid").alias("invalid_pct"))
 
 
 def monthly_counts(stream: DataFrame) -> DataFrame:
@@ -117,14 +122,15 @@ def daily_counts(stream: DataFrame, delay: str = "30 days") -> DataFrame:
     A row whose purchase time is older than the watermark (latest purchase
     time seen so far minus ``delay``) when it arrives is dropped, and the state
     of closed days is released, so state stays bounded however long the
-    stream runs.
+    stream runs. Days are those of the written purchase time, whatever the
+    session's time zone: the text is read as if it were in UTC.
     """
     kept = clean(stream, C.ORDERS).withColumn(
-        "purchase_time", parse_datetime("order_purchase_timestamp").cast("timestamp"))
+        "purchase_time", F.to_timestamp(F.concat("order_purchase_timestamp", F.lit("+00:00"))))
     return (kept.withWatermark("purchase_time", delay)
             .groupBy(F.window("purchase_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.to_date(F.col("day.start")).alias("day"), "orders"))
+            .select(F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("day"), "orders"))
 
 
 def start_daily_counts(aggregated: DataFrame, snapshot_path: str, checkpoint: str,
@@ -135,16 +141,9 @@ def start_daily_counts(aggregated: DataFrame, snapshot_path: str, checkpoint: st
     replayed batch changes nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = None
-        try:
-            current = spark.read.parquet(snapshot_path)
-        except Exception as exc:  # no snapshot yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        rows = batch if current is None else current.unionByName(batch)
-        merged = rows.groupBy("day").agg(F.max("orders").alias("orders")).checkpoint(eager=True)
-        write_parquet(merged, snapshot_path)
+        current = read_buckets(batch.sparkSession, snapshot_path, batch.schema)
+        merged = current.unionByName(batch).groupBy("day").agg(F.max("orders").alias("orders"))
+        replace_buckets(batch.sparkSession, snapshot_path, merged, F.lit(0))
 
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(apply))

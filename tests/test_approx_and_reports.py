@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from datasieve import contracts as C
 from datasieve.functions.rules import MONEY
 from datasieve.functions.parsing import parse_number
-from datasieve.plans import reports
+from datasieve.plans import cleaning, reports
 from datasieve.sources.tables import read_contract_table
 
 from .oracle import assert_same, duck_connection
@@ -52,16 +52,19 @@ def test_validation_result_agrees_with_accounting(spark, tables):
     del rep
     for r in reports.validation_result(spark, tables).collect():
         a = acc[r["table_name"]]
-        assert (r["valid_rows"], r["invalid_rows"]) == (a["rows_out"], a["rows_dropped"])
+        kept = a["rows_out"]
+        if r["table_name"] == C.CUSTOMERS.table:  # validated with their postal codes, too
+            kept = cleaning.clean_customers_with_zip(spark, tables).count()
+        assert (r["valid_rows"], r["invalid_rows"]) == (kept, a["rows_in"] - kept)
         assert all(v >= 0 for v in r["validation_details"].values())
 
 
 def test_threshold_check_flags_follow_bounds(spark, tables):
     for r in reports.threshold_check(spark, tables).collect():
-        if r["bound"] == "floor":
-            assert r["passed"] == (r["value"] >= r["threshold"])
+        if r["kind"] == "floor":
+            assert r["passed"] == (r["value"] >= r["limit"])
         else:
-            assert r["passed"] == (r["value"] <= r["threshold"])
+            assert r["passed"] == (r["value"] <= r["limit"])
 
 
 def test_reject_reasons_sum_to_dropped(spark, tables):

@@ -1,50 +1,43 @@
-"""The customer validation cases: counts, valid share and per-column failures."""
-
-import pytest
+"""What validating customers reports: counts, valid share and failures by column."""
 
 from datasieve import contracts as C
 from datasieve.operators.cleaning import validate
 
-SCHEMA = ("customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
-          "customer_city string, customer_state string")
-
-
-def ids(ch):
-    return ch * 32
-
-
-# Made-up customer rows: repeated letters stand in for identifiers.
-CASES = [
-    ("all_valid",
-     [(ids("a"), ids("b"), "12345", "São Paulo", "SP"),
-      (ids("c"), ids("d"), "67890", "Rio de Janeiro", "RJ")],
-     2, 0, 100.0, {}, 2),
-    ("bad_id", [("invalid", ids("b"), "12345", "São Paulo", "SP")],
-     0, 1, 0.0, {"customer_id_invalid": 1}, 0),
-    ("bad_state", [(ids("a"), ids("b"), "12345", "Invalid City", "XX")],
-     0, 1, 0.0, {"customer_state_invalid": 1}, 0),
-    ("bad_zip", [(ids("a"), ids("b"), "123", "São Paulo", "SP")],
-     0, 1, 0.0, {"customer_zip_code_prefix_invalid": 1}, 1),
-    ("null_id", [(None, ids("b"), "12345", "São Paulo", "SP")],
-     0, 1, 0.0, {"customer_id_invalid": 1}, 0),
-    ("mixed",
-     [(ids("a"), ids("b"), "12345", "São Paulo", "SP"),
-      ("invalid", ids("c"), "67890", "Rio", "RJ"),
-      (ids("d"), ids("e"), "123", "BH", "MG"),
-      (ids("f"), ids("g"), "99999", "Porto Alegre", "RS")],
-     2, 2, 50.0, {"customer_id_invalid": 1, "customer_zip_code_prefix_invalid": 1}, 3),
-]
-
-
-@pytest.mark.parametrize("name,rows,valid,invalid,pct,fails,kept_default", CASES,
-                         ids=[c[0] for c in CASES])
-def test_customer_case(spark, name, rows, valid, invalid, pct, fails, kept_default):
-    df = spark.createDataFrame(rows, SCHEMA)
-    good, bad, stats = validate(df, C.CUSTOMERS_WITH_ZIP)
-    s = stats.first()
-    assert (s["valid_rows"], s["invalid_rows"], s["valid_percentage"]) == (valid, invalid, pct)
-    assert good.count() == valid and bad.count() == invalid
-    for col, n in fails.items():
-        assert s["validation_details"][col] == n
-    # The default customer contract does not check postal codes.
-    assert validate(df, C.CUSTOMERS)[0].count() == kept_default
+# Customers invented for these tests.
+GOOD = {"customer_id": "0f" * 16, "customer_unique_id": "9c" * 16, "customer_zip_code_prefix": "04571",
+        "customer_city": "campinas", "customer_state": "MG"}
+KEYS = {"customer_id_invalid", "customer_unique_id_invalid", "customer_zip_code_invalid", "customer_state_invalid"}
+
+
+def stats(spark, *changes, contract=C.CUSTOMERS_WITH_ZIP):
+    schema = ", ".join(f"{c} string" for c in GOOD)
+    rows = [tuple((GOOD | change).values()) for change in changes]
+    good, bad, result = validate(spark.createDataFrame(rows, schema), contract)
+    r = result.first()
+    assert (good.count(), bad.count()) == (r["valid_rows"], r["invalid_rows"])
+    return r
+
+
+def test_valid_customers_have_no_failures(spark):
+    r = stats(spark, {}, {"customer_state": "to"}, {"customer_city": None})
+    assert (r["valid_rows"], r["valid_percentage"]) == (3, 100.0)
+    assert r["validation_details"] == dict.fromkeys(KEYS, 0)
+
+
+def test_each_column_counts_its_own_failures(spark):
+    for column, value, key in (("customer_id", "0f0f", "customer_id_invalid"),
+                               ("customer_id", None, "customer_id_invalid"),
+                               ("customer_state", "ZZ", "customer_state_invalid"),
+                               ("customer_zip_code_prefix", "4571", "customer_zip_code_invalid")):
+        r = stats(spark, {column: value})
+        assert (r["valid_rows"], r["invalid_rows"], r["valid_percentage"]) == (0, 1, 0.0)
+        assert {k for k, n in r["validation_details"].items() if n} == {key}
+
+
+def test_a_row_failing_twice_is_one_invalid_row(spark):
+    r = stats(spark, {}, {}, {"customer_id": "-", "customer_state": "-"})
+    assert (r["invalid_rows"], r["valid_percentage"]) == (1, 66.67)
+
+
+def test_postal_codes_count_only_where_the_contract_checks_them(spark):
+    assert stats(spark, {"customer_zip_code_prefix": "4571"}, contract=C.CUSTOMERS)["valid_rows"] == 1

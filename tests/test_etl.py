@@ -5,6 +5,7 @@ import os
 import pytest
 
 from datasieve import contracts as C
+from datasieve.functions.parsing import whole_number
 from datasieve.plans import etl
 from datasieve.plans.ingest import gate_of, half_even_pct
 from datasieve.sources.sinks import read_published
@@ -75,8 +76,8 @@ def test_run_reports_every_situation(spark, landing, scratch):
     orders = read_published(spark, got["orders"].output_path, C.ORDERS)
     assert orders.count() == 19
     assert dict(orders.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
-    summary = etl.run_summary(etl.report_frame(spark, reports), found).first()
-    assert (summary["tables_processed"], summary["tables_failed"], summary["rows_out"]) == (2, 4, 26)
+    summary = etl.run_summary(etl.report_frame(spark, reports), found, 1.5).first()
+    assert (summary["tables_processed"], summary["tables_failed"], summary["rows_out_total"]) == (2, 4, 26)
 
 
 def test_rerun_replaces_output(spark, landing, scratch):
@@ -108,3 +109,19 @@ def test_quarantine_and_failure_counts(spark, landing, scratch):
     q = spark.read.parquet(f"{scratch}/q/orders_dataset/")
     assert q.count() == 1 and q.first()["_errors"] == ["order_purchase_timestamp"]
     assert not os.path.exists(f"{scratch}/q/customers_dataset")
+
+
+def test_empty_and_set_aside_extracts_are_not_overlooked(spark, scratch):
+    land = f"{scratch}/landing"
+    seller = ("ab" * 16, "13023", "campinas", "SP")
+    write_csv(f"{land}/_retry/{C.SELLERS.file_name()}", C.SELLERS.columns, [seller])
+    os.makedirs(f"{land}/new")
+    open(f"{land}/new/{C.CUSTOMERS.file_name()}", "w").close()
+    reports, _ = etl.run_etl(spark, land, f"{scratch}/out", contracts=[C.SELLERS, C.CUSTOMERS, C.ORDERS])
+    assert [(r.status, r.gate) for r in reports] == [("success", reports[0].gate), ("failed", "empty"), ("missing", None)]
+    assert reports[0].rows_out == 1
+
+
+def test_whole_numbers_are_published_exactly(spark):
+    rows = spark.createDataFrame([("9007199254740993",), ("2.0",), ("1e30",), (" 7 ",)], "n string")
+    assert [r[0] for r in rows.select(whole_number("n")).collect()] == [9007199254740993, 2, None, 7]

@@ -83,7 +83,14 @@ def test_quarantine_law(spark, sf001, scratch):
 def test_catalog_registration_sees_partitions(spark, sf001, scratch):
     kept = storage.cleaning.clean(spark.read.parquet(f"{sf001}/shop_payments.parquet"), C.PAYMENTS)
     write_parquet(kept, f"{scratch}/pay", "payment_type")
-    register_table(spark, "test_payments", f"{scratch}/pay", partitioned=True)
-    assert spark.sql("SELECT count(*) FROM test_payments").first()[0] == kept.count()
-    n = spark.sql("SELECT count(DISTINCT payment_type) FROM test_payments").first()[0]
+    table = register_table(spark, "test_payments", f"{scratch}/pay", partitioned=True)
+    assert spark.sql(f"SELECT count(*) FROM {table}").first()[0] == kept.count()
+    n = spark.sql(f"SELECT count(DISTINCT payment_type) FROM {table}").first()[0]
     assert n == kept.select("payment_type").where("payment_type IS NOT NULL").distinct().count()
+
+
+def test_registration_leaves_other_tables_alone(spark, scratch):
+    spark.range(3).write.mode("overwrite").option("path", f"{scratch}/own").saveAsTable("orders")
+    spark.range(5).write.parquet(f"{scratch}/published")
+    assert spark.table(register_table(spark, "orders", f"{scratch}/published")).count() == 5
+    assert spark.table("orders").count() == 3

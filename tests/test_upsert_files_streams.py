@@ -8,6 +8,7 @@ from datasieve import contracts as C
 from datasieve.operators.upsert import latest_per_key
 from datasieve.plans import storage
 from datasieve.sources.inventory import folder_stats, list_objects
+from datasieve.sources.versions import read_buckets
 from datasieve.streaming import orders as S
 
 from .helpers import write_csv
@@ -72,3 +73,56 @@ def test_stream_ingest_resumes_without_duplicates(spark, scratch):
     back = spark.read.parquet(out)
     assert back.count() == 6
     assert back.select("order_id").distinct().count() == 6
+
+
+def orders_frame(spark, *rows):
+    text = ", ".join(f"{c} string" for c in C.ORDERS.columns)
+    return spark.createDataFrame(list(rows), text).withColumn(
+        C.PURCHASE_MONTH, F.substring("order_purchase_timestamp", 1, 7))
+
+
+def test_upsert_keeps_one_version_when_the_purchase_month_changes(spark, scratch):
+    storage.upsert_orders(spark, f"{scratch}/t", orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00")))
+    moved = order(1, "delivered", "2018-02-09 00:00:00", ts="2018-02-01 00:00:00")
+    rows = storage.upsert_orders(spark, f"{scratch}/t", orders_frame(spark, moved)).collect()
+    assert [(r["order_status"], r[C.PURCHASE_MONTH]) for r in rows] == [("delivered", "2018-02")]
+
+
+def test_upsert_starts_from_an_empty_batch(spark, scratch):
+    one = orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00"))
+    assert storage.upsert_orders(spark, f"{scratch}/t", one.where("false")).count() == 0
+    assert storage.upsert_orders(spark, f"{scratch}/t", one).count() == 1
+
+
+def test_a_stopped_write_changes_nothing(spark, scratch):
+    one = orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00"))
+    storage.upsert_orders(spark, f"{scratch}/t", one)
+    # What a write stopped part way leaves behind: files of a version without its completion mark.
+    one.withColumn("_bucket", F.lit(1)).write.partitionBy("_bucket").parquet(f"{scratch}/t/version=2")
+    os.remove(f"{scratch}/t/version=2/_SUCCESS")
+    assert storage.read_orders_target(spark, f"{scratch}/t").count() == 1
+    assert storage.upsert_orders(spark, f"{scratch}/t", one).count() == 1
+
+
+def test_listing_overlooks_nothing(spark, scratch):
+    for name in ("a.csv", "_retry/b.csv", ".hidden/c (1).csv", "_d.csv"):
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write("x" * (name != "a.csv"))
+    found = {r["path"].split("/in/")[1]: r["size_bytes"] for r in list_objects(spark, f"{scratch}/in").collect()}
+    assert found == {"a.csv": 0, "_retry/b.csv": 1, ".hidden/c (1).csv": 1, "_d.csv": 1}
+
+
+def test_daily_counts_follow_the_written_day(spark, scratch):
+    write_csv(f"{scratch}/land/1/{C.ORDERS.file_name()}", C.ORDERS.columns,
+              [order(i, "delivered", "2018-07-09 00:00:00", ts=f"2018-07-02 {h}:00:00")
+               for i, h in enumerate(("00", "10", "23"))])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        daily = S.daily_counts(S.landing_stream(spark, f"{scratch}/land/*/{C.ORDERS.file_name()}"))
+        S.start_daily_counts(daily, f"{scratch}/days", f"{scratch}/cp").awaitTermination()
+        rows = read_buckets(spark, f"{scratch}/days", daily.schema).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(str(r["day"]), r["orders"]) for r in rows] == [("2018-07-02", 3)]
