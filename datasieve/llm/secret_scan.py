@@ -85,8 +85,8 @@ class CharacterNetwork:
         """Calibrated probabilities that candidates are secrets."""
         return 1 / (1 + np.exp(-np.clip(self._forward(codes)[0] / self.temperature, -30, 30)))
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, recall: float = 0.95, passes: int = 12) -> None:
-        """Trains on four fifths; calibrates on the rest and sets the highest threshold with that recall there."""
+    def fit(self, codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, passes: int = 12) -> None:
+        """Trains on four fifths; calibrates on the rest; the threshold is 0.5, or lower if that recall needs it."""
         random = np.random.default_rng(5)
         order = random.permutation(len(codes))
         held, learnt = order[::5], np.delete(order, np.s_[::5])
@@ -105,7 +105,7 @@ class CharacterNetwork:
             0, np.where(truth == 1, -logits, logits) / t).mean())
         secret = np.sort(self.scores(codes[held])[truth == 1])
         if len(secret):
-            self.threshold = float(max(0.5, secret[int((1 - recall) * len(secret))]))
+            self.threshold = float(min(0.5, secret[int((1 - recall) * len(secret))]))
 
     def _gradients(self, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         vectors, filters, _, out, _ = self.weights
