@@ -103,7 +103,7 @@ def test_ngram_join_finds_the_links_of_brute_force(docs):
     assert all(r["class_id"] <= r["doc_id"] and (r["n_links"] > 0 or r["class_id"] == r["doc_id"]) for r in found)
 
 
-def test_bpe_encodes_as_the_reference_tokenizer_and_round_trips(spark, docs):
+def test_bpe_encodes_as_tiktoken_does_and_round_trips(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as f:
         bpe = ByteBpe(f.read())
