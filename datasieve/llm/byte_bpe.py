@@ -152,8 +152,8 @@ class ByteBpe:
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of texts as little-endian unsigned 32-bit integers; none for null."""
         out = []
-        for start in range(0, len(texts), 2048):
-            part = [_runs(t) for t in texts[start:start + 2048]]
+        for start in range(0, len(texts), 256):
+            part = [_runs(t) for t in texts[start:start + 256]]
             every = set().union(*part)
             if len(self.runs) > REMEMBERED:
                 self.runs.clear()
