@@ -12,6 +12,8 @@ from ..session import work_dir
 #: A run of the white space that separates words, and one word, for Java and Python patterns.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Whether Spark removes a query's shuffle files once it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,11 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared work folder, and read back.
 
     Cuts the lineage, survives lost executors, lets later steps read single
-    columns, and gives the planner the true size for choosing joins.
+    columns, and gives the planner the true size for choosing joins. The shuffle
+    files behind it go as soon as it is written, not when memory is next cleaned.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
