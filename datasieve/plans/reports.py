@@ -119,9 +119,16 @@ CASCADE_CHILDREN = (C.ORDER_ITEMS, C.PAYMENTS, C.REVIEWS)
 
 
 def cascade_frames(spark: SparkSession, tables_dir: str):
-    """(counts, {child table: kept child rows}) of the order cascade."""
+    """(counts, {child table: kept child rows}) of the order cascade.
+
+    The status of the order keys is written once to the work folder, as every
+    child table needs it twice: the order rules run over the orders once.
+    """
     orders = read_contract_table(spark, tables_dir, C.ORDERS)
-    status = quality.key_status(orders, C.ORDERS, "order_id")
+    status_path = work_dir(spark, "order-status")
+    checked = quality.key_status(orders, C.ORDERS, "order_id")
+    checked.write.parquet(status_path)
+    status = spark.read.schema(checked.schema).parquet(status_path)
     counts, kept = [], {}
     for child in CASCADE_CHILDREN:
         rows = read_contract_table(spark, tables_dir, child)

@@ -58,3 +58,11 @@ def test_cleaning_single_filter(spark, sf001):
     df.collect()
     import re
     assert len(re.findall(r"(?m)^[\s+\-*()0-9:]*Filter \(", plan_of(df))) == 1
+
+
+def test_cascade_runs_the_order_rules_once(spark, sf001):
+    from datasieve.plans.reports import cascade_frames
+
+    counts, kept = cascade_frames(spark, sf001)
+    for df in [counts, *kept.values()]:
+        assert not [f for f in df.inputFiles() if "shop_orders" in f]
