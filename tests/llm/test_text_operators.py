@@ -75,8 +75,8 @@ def test_line_dedup_keeps_the_earliest_line_as_brute_force_does(docs):
             for line in (text or "").split("\n"):
                 w = tuple(WORD.findall(line))
                 edits = {(i, w[:i] + w[i + 1:]) for i in range(len(w))} | {(i, w) for i in range(len(w) + 1)}
-                repeated = len(w) >= 4 and (w in seen or len(w) >= 5 and bool(edits & seen))
-                if len(w) >= 4:
+                repeated = bool(w) and (w in seen or len(w) >= 5 and bool(edits & seen))
+                if w:
                     seen |= {w} | (edits if len(w) >= 5 else set())
                 if not repeated:
                     kept.append(line)
@@ -89,6 +89,12 @@ def test_line_dedup_keeps_the_earliest_line_as_brute_force_does(docs):
     assert dict(found) == expected
 
 
+def test_line_dedup_drops_repeats_of_short_lines_but_no_blank_ones(spark):
+    rows = [(1, "Notice\n\nAll rights reserved.\nfirst"), (2, "Notice\n\nAll  rights reserved.\nsecond\n\nfirst of all")]
+    found = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(rows_of(found)) == {1: rows[0][1], 2: "\nsecond\n\nfirst of all"}
+
+
 def test_ngram_join_finds_the_links_of_brute_force(docs):
     def grams(text):
         w = (text or "").split()
