@@ -95,6 +95,35 @@ def test_line_dedup_drops_repeats_of_short_lines_but_no_blank_ones(spark):
     assert dict(rows_of(found)) == {1: rows[0][1], 2: "\nsecond\n\nfirst of all"}
 
 
+def test_line_dedup_lets_long_lines_differ_by_one_word_in_twenty(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+        return row[-1]
+
+    rnd = random.Random(3)
+    passage = [f"p{i}" for i in range(25)]
+    lines = []
+    for n in (38, 39, 40, 41, 60, 106):
+        line = [f"w{rnd.randrange(400)}" for _ in range(n)]
+        line[5:5] = passage if n == 60 else []
+        for edits in (0, 1, 2, 2, 3, 4, 5, 6, 7):
+            copy = list(line)
+            for _ in range(edits):
+                at = rnd.randrange(len(copy))
+                copy[at:at + rnd.randrange(2)] = ["new"] * rnd.randrange(2)
+            lines.append(copy)
+    lines += [passage + [f"v{rnd.randrange(400)}" for _ in range(40)] for _ in range(5)] + [["x"] * 90, ["x"] * 93]
+    rnd.shuffle(lines)
+    expected = {i: "" if any(distance(a, b) <= max(1, min(len(a), len(b)) // 20) for b in lines[:i]) else " ".join(a)
+                for i, a in enumerate(lines)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string")
+    assert dict(rows_of(dedupe_lines(docs))) == expected
+
+
 def test_ngram_join_finds_the_links_of_brute_force(docs):
     def grams(text):
         w = (text or "").split()
