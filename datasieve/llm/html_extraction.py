@@ -22,10 +22,10 @@ from pyspark.sql.functions import pandas_udf
 from ..sources.tables import read_table
 from .common import Memory, about
 
-#: Elements whose content is never text of the page.
+#: Elements whose content is never text of the page. Of these only svg can close itself with its start tag.
 SKIPPED = "script|style|template|noscript|textarea|select|svg|iframe|object|canvas"
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
+    rf"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>""", re.S | re.I)
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements that stand within a line of text; every other element starts a block.
