@@ -81,14 +81,19 @@ def _tiles(rows: DataFrame, size: int, name: str) -> DataFrame:
 
 
 def _pairs(anchors: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every tile of anchors beside every tile of rows of the same length, in ``PARTS`` parts for each tile of anchors."""
+    """Every tile of anchors beside every tile of rows of the same length, in ``PARTS`` parts for each tile of anchors.
+
+    There is much to compute for few bytes, so the pairs keep to the session's number of partitions.
+    """
+    keys = ["dimensions", "a_tile", "part"]
     last = anchors.groupBy("dimensions").agg(F.max("tile").alias("last"))
     count_up = lambda end: F.explode(F.sequence(F.lit(0).cast("long"), end))
     sent = rows.join(last, "dimensions").select("dimensions", "id", "label", "vector", (F.col("tile") % PARTS).alias("part"),
                                                 count_up(F.col("last")).alias("a_tile"))
     met = anchors.select("dimensions", *[F.col(c).alias(f"a_{c}") for c in ("tile", "id", "label", "vector", "bounds")],
                          count_up(F.lit(PARTS - 1).cast("long")).alias("part"))
-    return sent.join(met, ["dimensions", "a_tile", "part"])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(partitions, *keys).join(met.hint("merge"), keys)
 
 
 def _best(pairs: DataFrame, count: int, window: tuple[int, int] | None = None) -> DataFrame:
