@@ -33,8 +33,10 @@ LONGEST = 5
 TABLE_BITS, ROW_BITS = 26, 15
 #: First words up to so many times the least count are grown before any score is known.
 RARE = 16
-#: Words a task counts at a time, and words whose codes a worker remembers.
-BATCH_WORDS, REMEMBERED = 1 << 21, 1_000_000
+#: Words a task counts at a time.
+BATCH_WORDS = 1 << 20
+#: Languages a worker remembers words of, and words of each.
+LANGUAGES, REMEMBERED = 8, 200_000
 #: Joins the code of a phrase and of the word behind it.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,8 +90,14 @@ def _encoded(docs: DataFrame) -> DataFrame:
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words: dict[str, Words] = {}
         for langs, texts in batches:
-            tools = [words.setdefault(x, Words(x)) if x not in words else words[x] for x in langs]
-            yield pd.Series([w.codes(w.split(t)).tobytes() for w, t in zip(tools, texts, strict=True)], dtype=object)
+            found = []
+            for lang, text in zip(langs, texts, strict=True):
+                if lang not in words:
+                    if len(words) == LANGUAGES:
+                        words.clear()
+                    words[lang] = Words(lang)
+                found.append(words[lang].codes(words[lang].split(text)).tobytes())
+            yield pd.Series(found, dtype=object)
 
     return docs.select("lang", encode("lang", "text").alias("codes"))
 
@@ -259,13 +267,18 @@ def _spelt(docs: DataFrame, codes: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                tool = Words(lang)
-                words = list(set().union(*map(tool.split, texts)))
-                found = tool.codes(words)
-                new = [(c, w.decode()) for c, w, ok in zip(_signed(found).tolist(), words, wanted.value.holds(found), strict=True)
-                       if ok and c not in seen]
-                seen.update(c for c, _ in new)
-                yield pd.DataFrame(new, columns=["code", "word"])
+                tool, words = Words(lang), set()
+                for i, text in enumerate(texts, 1):
+                    words.update(tool.split(text))
+                    if len(words) >= REMEMBERED or i == len(texts):
+                        order = list(words)
+                        codes = tool.codes(order)
+                        at = np.flatnonzero(wanted.value.holds(codes) & (codes != 0))
+                        new = {c: order[i].decode() for c, i in zip(_signed(codes[at]).tolist(), at, strict=True) if c not in seen}
+                        seen.update(new)
+                        words.clear()
+                        yield pd.DataFrame({"code": np.array(list(new), np.int64), "word": np.array(list(new.values()), object)},
+                                           dtype=object)
 
     return docs.mapInPandas(spell, "code long, word string").join(codes.distinct(), "code", "left_semi").distinct()
 
