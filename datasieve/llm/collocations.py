@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ TABLE_BITS, ROW_BITS = 26, 15
 #: First words up to so many times the least count are grown before any score is known.
 RARE = 16
 #: Words a task counts at a time.
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 19
 #: Languages a worker remembers words of, and words of each.
 LANGUAGES, REMEMBERED = 8, 200_000
 #: Joins the code of a phrase and of the word behind it.
@@ -102,19 +103,17 @@ def _encoded(docs: DataFrame) -> DataFrame:
     return docs.select("lang", encode("lang", "text").alias("codes"))
 
 
-def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """Codes of many texts in a row, where each text ends, and the texts' languages."""
-    held, langs, size = [], [], 0
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Codes of many texts in a row, where each text ends, and the texts' languages; read in place, without a copy."""
     for batch in batches:
-        for lang, codes in zip(batch["lang"], batch["codes"], strict=True):
-            held.append(np.frombuffer(codes, np.uint64))
-            langs.append(lang)
-            size += len(held[-1])
-            if size >= BATCH_WORDS:
-                yield np.concatenate(held), np.cumsum([len(c) for c in held]), langs
-                held, langs, size = [], [], 0
-    if held:
-        yield np.concatenate(held), np.cumsum([len(c) for c in held]), langs
+        codes = batch.column("codes")
+        ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:codes.offset + len(codes) + 1] // 8
+        words = np.frombuffer(codes.buffers()[2] or b"", np.uint64, ends[-1])
+        start = 0
+        while start < len(codes):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + BATCH_WORDS, "right")) - 1)
+            yield words[ends[start]:ends[end]], ends[start + 1:end + 1] - ends[start], batch.column("lang")[start:end]
+            start = end
 
 
 def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,16 +129,14 @@ def _signed(codes: np.ndarray) -> np.ndarray:
 
 def _word_counts(encoded: DataFrame) -> DataFrame:
     """How often each word occurs, by language."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, ends, langs in _batches(batches):
             order, starts = _runs(codes)
             first = order[starts]
-            found = pd.DataFrame({
-                "lang": np.array(langs, object)[np.searchsorted(ends, first, "right")],
-                "code": _signed(codes[first]), "n": np.diff(np.append(starts, len(codes)))})
-            yield found[found["code"] != 0]
+            yield pa.record_batch({"lang": langs.take(pa.array(np.searchsorted(ends, first, "right"))),
+                                   "code": _signed(codes[first]), "n": np.diff(np.append(starts, len(codes)))})
 
-    return encoded.mapInPandas(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    return encoded.mapInArrow(count, "lang string, code long, n long").where("code != 0").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
 def _phrase_codes(words: np.ndarray, length: int) -> np.ndarray:
@@ -161,7 +158,7 @@ def _grown(encoded: DataFrame, length: int, prefixes, last_words) -> DataFrame:
 
     ``left`` and ``right`` are the words before and behind a phrase if they are the same at every occurrence, else 0.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _batches(batches):
             if len(words) < length:
                 continue
@@ -182,16 +179,16 @@ def _grown(encoded: DataFrame, length: int, prefixes, last_words) -> DataFrame:
                 near = around[places][order]
                 low, high = np.minimum.reduceat(near, starts), np.maximum.reduceat(near, starts)
                 found[name] = _signed(np.where(low == high, low, np.uint64(0)))
-            yield pd.DataFrame(found)
+            yield pa.record_batch(found)
 
     same = lambda side: F.when(F.min(side) == F.max(side), F.min(side)).otherwise(0).alias(side)
-    counted = encoded.mapInPandas(count, "prefix long, last long, n long, left long, right long")
+    counted = encoded.mapInArrow(count, "prefix long, last long, n long, left long, right long")
     return counted.groupBy("prefix", "last").agg(F.sum("n").alias("n"), same("left"), same("right"))
 
 
 def _counted(encoded: DataFrame, wanted) -> DataFrame:
     """Counts of the phrases of two words or more whose codes are in the table ``wanted``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _batches(batches):
             for length in range(2, LONGEST):
                 if len(words) < length:
@@ -200,9 +197,9 @@ def _counted(encoded: DataFrame, wanted) -> DataFrame:
                 codes = codes[wanted.value.holds(codes)]
                 order, starts = _runs(codes)
                 if len(order):
-                    yield pd.DataFrame({"code": _signed(codes[order[starts]]), "n": np.diff(np.append(starts, len(order)))})
+                    yield pa.record_batch({"code": _signed(codes[order[starts]]), "n": np.diff(np.append(starts, len(order)))})
 
-    return encoded.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return encoded.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 @pandas_udf(T.LongType())
