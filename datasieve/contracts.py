@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .functions import rules as R
-from .functions.parsing import parse_datetime, parse_number, quote, sql_string, whole_number
+from .functions.parsing import parse_datetime, parse_number, quote, sql_string, whole_number, whole_number_sql
 
 PURCHASE_MONTH = "order_purchase_month_and_year"
 
@@ -82,6 +82,17 @@ class Contract:
     def failed_columns(self) -> Column:
         return F.expr(self.failed_columns_sql())
 
+    def lost_sql(self) -> dict[str, str]:
+        """For each column that can lose values, whether a kept row's value is published as null, as SQL text.
+
+        These are whole numbers beyond bigint, and empty text in the partition column.
+        """
+        lost = {c: f"({quote(c)} IS NOT NULL AND {whole_number_sql(quote(c))} IS NULL)"
+                for c, kind in self.types.items() if kind == "bigint"}
+        if self.partition_by in self.columns:
+            lost[self.partition_by] = f"coalesce({quote(self.partition_by)} = '', false)"
+        return lost
+
     def with_check(self, check: Check, name: str | None = None) -> Contract:
         return replace(self, checks=self.checks + (check,), name=name or self.name)
 

@@ -66,9 +66,13 @@ def parse_number(c: Column | str) -> Column:
     return F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
 
 
+def whole_number_sql(ref: str) -> str:
+    return f"try_cast(try_cast(regexp_extract({ref}, {sql_string(NUMBER_PATTERN)}, 1) AS DECIMAL(38, 10)) AS BIGINT)"
+
+
 def whole_number(name: str) -> Column:
     """The bigint value of a whole number written as text, exactly; null beyond its range."""
-    return F.regexp_extract(name, NUMBER_PATTERN, 1).try_cast("decimal(38,10)").try_cast("bigint")
+    return F.expr(whole_number_sql(quote(name)))
 
 
 def is_datetime(c: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..contracts import CONTRACTS
 from ..sources import inventory
 from ..sources.tables import read_table
 
@@ -49,6 +50,11 @@ def folder_stats_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.folder_stats_by_prefix(_listing(spark, tables_dir))
 
 
+def landing_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed run folders hold all eight extracts, and what the others lack."""
+    return inventory.landing_readiness(_listing(spark, tables_dir))
+
+
 # -- the same jobs in SQL, over the tables registered as views --------------------
 
 def _format_size_sql(c: str) -> str:
@@ -124,3 +130,13 @@ FOLDER_STATS_SQL = _stats_sql(f"(SELECT * {_SELECTED})", "")
 FOLDER_STATS_BY_PREFIX_SQL = _stats_sql(
     "(SELECT *, regexp_extract(path, '^(.*/)', 1) AS folder FROM landing_files "
     "WHERE NOT ends_with(path, '/'))", "folder")
+
+_EXTRACTS = "[" + ", ".join(f"'{name}'" for name in sorted(c.file_name() for c in CONTRACTS)) + "]"
+LANDING_READINESS_SQL = f"""
+WITH files AS (SELECT path, size_bytes, split(path, '/') AS parts FROM landing_files),
+runs AS (SELECT *, list_position(list_transform(parts[1:-2], lambda p: starts_with(p, 'run-')), true) AS depth FROM files),
+found AS (SELECT array_to_string(parts[1:depth], '/') || '/' AS run_folder, list(parts[-1]) AS present,
+                 coalesce(list(parts[-1]) FILTER (size_bytes > 0), []) AS filled FROM runs WHERE depth > 0 GROUP BY run_folder),
+lists AS (SELECT run_folder, list_filter({_EXTRACTS}, lambda e: NOT list_contains(present, e)) AS missing,
+          list_filter({_EXTRACTS}, lambda e: list_contains(present, e) AND NOT list_contains(filled, e)) AS empty FROM found)
+SELECT run_folder, len(missing) = 0 AND len(empty) = 0 AS ready, missing, empty FROM lists"""

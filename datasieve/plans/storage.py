@@ -7,6 +7,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ from ..functions.rule_sql import clean_sql, failed_columns_sql, keep_sql
 from ..operators import cleaning
 from ..operators.upsert import latest_per_key, merge
 from ..session import work_dir
-from ..sources.sinks import read_parquet, write_parquet, write_quarantine
+from ..sources.sinks import current_rows, read_parquet, replace_rows, write_parquet, write_quarantine
 from ..sources.tables import conform, read_contract_table, table_path
-from ..sources.versions import read_buckets, replace_buckets
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -72,40 +73,30 @@ def published_text_schema(contract):
                          for c in contract.output_columns()])
 
 
-#: Buckets of an upsert target; a key never leaves its bucket.
-TARGET_BUCKETS = 64
-
-
-def upsert_into(spark: SparkSession, target_path: str, updates: DataFrame, key: str, ranking) -> None:
-    """Merge ``updates`` into the table at ``target_path`` by ``key``.
+def upsert_into(spark: SparkSession, target: str, updates: DataFrame, key: str, ranking) -> None:
+    """Merge ``updates`` into the replaceable table ``target`` by ``key``.
 
-    The target is split by the hash of the key, so every version of a key is
-    in one bucket, and only buckets that receive rows are read and replaced.
-    The new version becomes visible once it is complete. Only the numbers of
-    the touched buckets reach the driver.
+    A merge rewrites the whole table once, so merge large batches.
     """
-    bucket = F.pmod(F.hash(key), F.lit(TARGET_BUCKETS))
-    touched = [r[0] for r in updates.select(bucket).distinct().collect()]
-    if touched:
-        existing = read_buckets(spark, target_path, updates.schema, touched)
-        replace_buckets(spark, target_path, merge(existing, updates, key, ranking), bucket)
+    existing = current_rows(spark, target, updates.schema)
+    replace_rows(spark, target, merge(existing, updates, key, ranking))
 
 
-def upsert_orders(spark: SparkSession, target_path: str, updates: DataFrame) -> DataFrame:
-    """Upsert cleaned orders into the target; read back."""
-    upsert_into(spark, target_path, updates, "order_id", [F.col(c) for c in ORDER_RANKING])
-    return read_orders_target(spark, target_path)
+def upsert_orders(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
+    """Upsert cleaned orders into the target table; read back."""
+    upsert_into(spark, target, updates, "order_id", [F.col(c) for c in ORDER_RANKING])
+    return read_orders_target(spark, target)
 
 
-def read_orders_target(spark: SparkSession, target_path: str) -> DataFrame:
+def read_orders_target(spark: SparkSession, target: str) -> DataFrame:
     """The current version of every order."""
-    return read_buckets(spark, target_path, published_text_schema(C.ORDERS))
+    return current_rows(spark, target, published_text_schema(C.ORDERS))
 
 
-def orders_upsert(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
-    """Upsert the cleaned orders into an initially empty target keyed by order id."""
+def orders_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the cleaned orders into a target keyed by order id, a new and empty one by default."""
     orders = cleaning.clean(read_contract_table(spark, tables_dir, C.ORDERS), C.ORDERS)
-    return upsert_orders(spark, target_path or work_dir(spark, "orders-target"), orders)
+    return upsert_orders(spark, target or f"orders_{uuid.uuid4().hex}", orders)
 
 
 # -- the same jobs in SQL, over the raw tables registered as views -----------------

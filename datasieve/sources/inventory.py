@@ -9,33 +9,91 @@ report loaded as a table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts import CONTRACTS, Contract
 from ..functions.paths import base_name, folder, object_key
 from ..functions.sizes import GB, KB, MB, format_size, size_in
+from ..session import local_path
+
+
+#: Levels of folders whose folders are dealt out to the tasks again; below them one task lists each.
+SPREAD_LEVELS = 2
+
+
+def _storage(prefix: str) -> tuple[pafs.FileSystem, str, str]:
+    """The file system of a prefix, the prefix as its path, and what stands before such paths in full ones."""
+    if (local := local_path(prefix)) is not None:
+        return pafs.LocalFileSystem(), local, "file:"
+    full = prefix.rstrip("/")
+    system, path = pafs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", full))
+    return system, path, full.removesuffix(path)
 
 
 def list_objects(spark: SparkSession, prefix: str, suffix: str = "") -> DataFrame:
-    """(path, size_bytes, modified_at) of every file under ``prefix``, recursively.
+    """(path, size_bytes, modified_at) of every file under ``prefix``, at any depth.
 
     The storage's own listing is read: Spark's file sources would skip empty
-    files and everything named with a leading '_' or '.'. Only names, sizes
-    and times pass through the driver, never contents.
+    files and everything named with a leading '_' or '.'. Spark tasks do the
+    listing, folder by folder, so neither the names nor the waiting pass
+    through the driver. File systems are those pyarrow knows (local, s3, gs,
+    hdfs), with its way of finding credentials.
+    """
+    def listed(recursive: bool):
+        def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            system, _, lead = _storage(prefix)
+            for batch in batches:
+                yield batch[~batch["folder"]]
+                for path in batch.loc[batch["folder"], "path"]:
+                    found = system.get_file_info(pafs.FileSelector(path.removeprefix(lead), recursive=recursive))
+                    rows = [(lead + f.path, f.size or 0, f.mtime_ns // 1_000_000, f.type == pafs.FileType.Directory)
+                            for f in found]
+                    yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_ms", "folder"])
+
+        return expand
+
+    schema = "path string, size_bytes bigint, modified_ms bigint, folder boolean"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _, root, lead = _storage(prefix)
+    entries = spark.createDataFrame([(lead + root, 0, 0, True)], schema)
+    for _ in range(SPREAD_LEVELS):
+        entries = entries.mapInPandas(listed(recursive=False), schema).repartition(tasks, "path")
+    files = entries.mapInPandas(listed(recursive=True), schema).where(~F.col("folder"))
+    return files.where(F.col("path").endswith(suffix)).select(
+        "path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+
+
+def relative_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` with its path from there and its size."""
+    _, root, lead = _storage(folder)
+    start = F.lit(len((lead + root).rstrip("/")) + 2)
+    return list_objects(spark, folder).select(F.substr("path", start).alias("path"), "size_bytes")
+
+
+def landing_readiness(listing: DataFrame, contracts: Iterable[Contract] = CONTRACTS, dataset_prefix: str = "shop",
+                      marker: str = "run-") -> DataFrame:
+    """Which run folders hold every contract's extract, and what the others lack.
+
+    A run folder is the path up to the first folder whose name starts with
+    ``marker``. A file counts for it from any depth. ``missing`` names extracts without a
+    file there, ``empty`` those whose files all have no bytes.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(prefix)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
-    rows = []
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath().toString()
-        if path.endswith(suffix):
-            rows.append((path, status.getLen(), status.getModificationTime()))
-    listed = spark.createDataFrame(rows, "path string, size_bytes bigint, modified_ms bigint")
-    return listed.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+    names = sorted(c.file_name(dataset_prefix) for c in contracts)
+    run = F.regexp_extract("path", rf"(?s)\A((?:(?!{re.escape(marker)})[^/]*/)*{re.escape(marker)}[^/]*/)", 1)
+    name = F.when(base_name(F.col("path")).isin(names), base_name(F.col("path")))
+    found = listing.select(run.alias("run_folder"), name.alias("name"), "size_bytes").where("run_folder != ''").groupBy(
+        "run_folder").agg(F.collect_set("name").alias("present"),
+                          F.collect_set(F.when(F.col("size_bytes") > 0, F.col("name"))).alias("filled"))
+    expected = F.array(*map(F.lit, names))
+    lists = found.select("run_folder", F.array_except(expected, "present").alias("missing"),
+                         F.array_sort(F.array_except("present", "filled")).alias("empty"))
+    return lists.select("run_folder", ((F.size("missing") == 0) & (F.size("empty") == 0)).alias("ready"), "missing", "empty")
 
 
 def select_files(listing: DataFrame, prefix: str, suffix: str = "") -> DataFrame:

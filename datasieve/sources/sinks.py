@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..contracts import Contract
+from ..functions.parsing import sql_string
 from ..operators.cleaning import rejects
+from ..session import work_dir
 
 _TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(),
           "timestamp_ntz": T.TimestampNTZType()}
@@ -64,9 +66,17 @@ def read_published(spark: SparkSession, path: str, contract: Contract) -> DataFr
 
 
 def write_quarantine(raw: DataFrame, contract: Contract, path: str,
-                     errors_column: str = "_errors") -> None:
-    """Write the rejected rows, raw, with the sorted names of failing columns."""
-    write_parquet(rejects(raw, contract, errors_column), path)
+                     errors_column: str = "_errors", with_lost_values: bool = False) -> None:
+    """Write the rejected rows, raw, with the sorted names of failing columns.
+
+    ``with_lost_values`` adds the kept rows with values that publishing turns into nulls, and names those columns.
+    """
+    rows = rejects(raw, contract, errors_column)
+    if with_lost_values:
+        lost = F.array_compact(F.array(*[F.when(F.expr(test), F.lit(c)) for c, test in contract.lost_sql().items()]))
+        errors = F.array_sort(F.array_union(contract.failed_columns(), lost.cast("array<string>")))
+        rows = raw.withColumn(errors_column, errors).where(F.size(errors_column) > 0)
+    write_parquet(rows, path)
 
 
 #: The catalog database that holds registered datasets and nothing else.
@@ -88,3 +98,34 @@ def register_table(spark: SparkSession, name: str, path: str,
     if partitioned:
         spark.catalog.recoverPartitions(table)
     return table
+
+
+def current_rows(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of a replaceable table; none before it is first written."""
+    table = f"`{DATABASE}`.`{name}`"
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], schema)
+
+
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, path: str | None = None) -> None:
+    """Write ``rows`` to a new folder, then point the catalog table ``name`` at it.
+
+    Readers see the old rows until the new ones are complete, and a write that
+    is stopped part way changes nothing, so ``rows`` may be derived from the
+    table itself. Old folders stay until you delete them. The table lives as
+    long as the session's catalog: on a cluster, use a persistent one.
+    """
+    path = path or work_dir(spark, name)
+    rows.write.parquet(path)
+    table = f"`{DATABASE}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=rows.schema)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a replaceable table's current rows."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{DATABASE}`.`{name}`")
+    return described.where("col_name = 'Location'").first()["data_type"]

@@ -20,8 +20,7 @@ from ..contracts import Contract
 from ..operators.cleaning import clean
 from ..operators.verdicts import _unpivot
 from ..sources.csv import NULL_MARKER
-from ..sources.sinks import read_parquet, write_parquet
-from ..sources.versions import read_buckets, replace_buckets
+from ..sources.sinks import current_rows, read_parquet, replace_rows, write_parquet
 
 
 def text_schema(contract: Contract) -> T.StructType:
@@ -30,14 +29,14 @@ def text_schema(contract: Contract) -> T.StructType:
 
 def landing_stream(spark: SparkSession, path: str, contract: Contract = C.ORDERS,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows of a contract's CSV files as they land under ``path`` (a glob is allowed)."""
+    """Raw rows of a contract's CSV files as they land under ``path`` (a glob is allowed), with the time they landed."""
     reader = (spark.readStream.schema(text_schema(contract))
               .option("header", True).option("quote", '"').option("escape", '"')
               .option("nullValue", NULL_MARKER).option("multiLine", contract.multiline)
               .option("enforceSchema", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+    return reader.csv(path).select("*", F.col("_metadata.file_modification_time").alias(LANDED_AT))
 
 
 def _trigger(writer, available_now: bool):
@@ -104,46 +103,54 @@ def start_snapshot(aggregated: DataFrame, snapshot_path: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def start_upsert(stream: DataFrame, target_path: str, checkpoint: str,
+def start_upsert(stream: DataFrame, target: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of cleaned orders into the target by order id."""
+    """Merge each micro-batch of cleaned orders into the target table by order id."""
     from ..plans.storage import upsert_orders
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders(batch.sparkSession, target_path, clean(batch, C.ORDERS))
+        upsert_orders(batch.sparkSession, target, clean(batch, C.ORDERS).select(*C.ORDERS.output_columns()))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return _trigger(writer, available_now).start()
 
 
+#: The column of ``landing_stream`` that tells when a row's file landed.
+LANDED_AT = "_landed_at"
+
+
 def daily_counts(stream: DataFrame, delay: str = "30 days") -> DataFrame:
     """Valid orders per purchase day, with a watermark on the purchase time.
 
     A row whose purchase time is older than the watermark (latest purchase
     time seen so far minus ``delay``) when it arrives is dropped, and the state
     of closed days is released, so state stays bounded however long the
-    stream runs. Days are those of the written purchase time, whatever the
-    session's time zone: the text is read as if it were in UTC.
+    stream runs. An order can't be dated after its file landed: such rows are
+    left out, or a single one would close all days up to its own. Each batch's progress counts
+    them as ``dated_after_landing`` under the observed metrics ``orders``. Days are those of the written purchase time,
+    whatever the session's time zone: the text is read as if it were in UTC.
     """
     kept = clean(stream, C.ORDERS).withColumn(
         "purchase_time", F.to_timestamp(F.concat("order_purchase_timestamp", F.lit("+00:00"))))
-    return (kept.withWatermark("purchase_time", delay)
+    impossible = F.col("purchase_time") > F.col(LANDED_AT)
+    return (kept.observe("orders", F.count_if(impossible).alias("dated_after_landing")).where(~impossible)
+            .withWatermark("purchase_time", delay)
             .groupBy(F.window("purchase_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"))
             .select(F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("day"), "orders"))
 
 
-def start_daily_counts(aggregated: DataFrame, snapshot_path: str, checkpoint: str,
+def start_daily_counts(aggregated: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Apply each batch's updated daily counts to a Parquet snapshot.
+    """Apply each batch's updated daily counts to a replaceable table.
 
     Counts of a day only grow, so merging keeps the larger count per day: a
     replayed batch changes nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_buckets(batch.sparkSession, snapshot_path, batch.schema)
+        current = current_rows(batch.sparkSession, target, batch.schema)
         merged = current.unionByName(batch).groupBy("day").agg(F.max("orders").alias("orders"))
-        replace_buckets(batch.sparkSession, snapshot_path, merged, F.lit(0))
+        replace_rows(batch.sparkSession, target, merged)
 
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(apply))

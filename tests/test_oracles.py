@@ -63,6 +63,7 @@ CASES = [
     (FL.file_routing, FL.FILE_ROUTING_SQL),
     (FL.folder_stats, FL.FOLDER_STATS_SQL),
     (FL.folder_stats_by_prefix, FL.FOLDER_STATS_BY_PREFIX_SQL),
+    (FL.landing_readiness, FL.LANDING_READINESS_SQL),
 ]
 
 

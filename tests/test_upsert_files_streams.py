@@ -1,14 +1,17 @@
 """Keyed upsert, storage listing and the streaming jobs on small made-up input."""
 
+import json
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from datasieve import contracts as C
 from datasieve.operators.upsert import latest_per_key
 from datasieve.plans import storage
-from datasieve.sources.inventory import folder_stats, list_objects
-from datasieve.sources.versions import read_buckets
+from datasieve.sources.inventory import folder_stats, list_objects, relative_listing
+from datasieve.sources.sinks import current_rows
 from datasieve.streaming import orders as S
 
 from .helpers import write_csv
@@ -17,6 +20,12 @@ from .oracle import rows_of_spark
 B = "b" * 32
 
 
+@pytest.fixture()
+def target():
+    """The name of a table that doesn't exist yet."""
+    return f"target_{uuid.uuid4().hex}"
+
+
 def order(i, status, delivered, ts="2018-01-02 03:04:05"):
     return (f"{i:032d}", B, status, ts, ts, ts, delivered, ts)
 
@@ -32,13 +41,12 @@ def test_latest_per_key_is_order_independent(spark):
     assert {r["order_id"][-1]: r["order_status"] for r in a.collect()} == {"1": "delivered", "2": "shipped"}
 
 
-def test_upsert_into_is_idempotent(spark, scratch):
+def test_upsert_into_is_idempotent(spark, target):
     cols = ", ".join(f"{c} string" for c in C.ORDERS.columns)
     df = spark.createDataFrame([order(i, "shipped", "2018-01-05 00:00:00") for i in range(5)], cols)
     df = df.withColumn(C.PURCHASE_MONTH, F.lit("2018-01"))
     later = spark.createDataFrame([order(1, "delivered", "2018-01-09 00:00:00")], cols) \
         .withColumn(C.PURCHASE_MONTH, F.lit("2018-01"))
-    target = f"{scratch}/target"
     storage.upsert_orders(spark, target, later)
     storage.upsert_orders(spark, target, df)
     once = storage.upsert_orders(spark, target, df.unionByName(later))
@@ -81,27 +89,27 @@ def orders_frame(spark, *rows):
         C.PURCHASE_MONTH, F.substring("order_purchase_timestamp", 1, 7))
 
 
-def test_upsert_keeps_one_version_when_the_purchase_month_changes(spark, scratch):
-    storage.upsert_orders(spark, f"{scratch}/t", orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00")))
+def test_upsert_keeps_one_version_when_the_purchase_month_changes(spark, target):
+    storage.upsert_orders(spark, target, orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00")))
     moved = order(1, "delivered", "2018-02-09 00:00:00", ts="2018-02-01 00:00:00")
-    rows = storage.upsert_orders(spark, f"{scratch}/t", orders_frame(spark, moved)).collect()
+    rows = storage.upsert_orders(spark, target, orders_frame(spark, moved)).collect()
     assert [(r["order_status"], r[C.PURCHASE_MONTH]) for r in rows] == [("delivered", "2018-02")]
 
 
-def test_upsert_starts_from_an_empty_batch(spark, scratch):
+def test_upsert_starts_from_an_empty_batch(spark, target):
     one = orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00"))
-    assert storage.upsert_orders(spark, f"{scratch}/t", one.where("false")).count() == 0
-    assert storage.upsert_orders(spark, f"{scratch}/t", one).count() == 1
+    assert storage.upsert_orders(spark, target, one.where("false")).count() == 0
+    assert storage.upsert_orders(spark, target, one).count() == 1
 
 
-def test_a_stopped_write_changes_nothing(spark, scratch):
+def test_a_stopped_write_changes_nothing(spark, target):
     one = orders_frame(spark, order(1, "shipped", "2018-01-05 00:00:00"))
-    storage.upsert_orders(spark, f"{scratch}/t", one)
-    # What a write stopped part way leaves behind: files of a version without its completion mark.
-    one.withColumn("_bucket", F.lit(1)).write.partitionBy("_bucket").parquet(f"{scratch}/t/version=2")
-    os.remove(f"{scratch}/t/version=2/_SUCCESS")
-    assert storage.read_orders_target(spark, f"{scratch}/t").count() == 1
-    assert storage.upsert_orders(spark, f"{scratch}/t", one).count() == 1
+    storage.upsert_orders(spark, target, one)
+    fails = F.raise_error(F.lit("stopped"))
+    with pytest.raises(Exception, match="stopped"):
+        storage.upsert_orders(spark, target, one.withColumn("order_status", fails))
+    assert storage.read_orders_target(spark, target).count() == 1
+    assert storage.upsert_orders(spark, target, one).count() == 1
 
 
 def test_listing_overlooks_nothing(spark, scratch):
@@ -111,9 +119,14 @@ def test_listing_overlooks_nothing(spark, scratch):
             f.write("x" * (name != "a.csv"))
     found = {r["path"].split("/in/")[1]: r["size_bytes"] for r in list_objects(spark, f"{scratch}/in").collect()}
     assert found == {"a.csv": 0, "_retry/b.csv": 1, ".hidden/c (1).csv": 1, "_d.csv": 1}
+    os.makedirs(f"{scratch}/in/a/b/c/d/none")
+    with open(f"{scratch}/in/a/b/c/d/%20 é.csv", "w") as f:
+        f.write("xy")
+    for folder in (f"{scratch}/in", f"file://{scratch}/in/"):
+        assert {tuple(r) for r in relative_listing(spark, folder).collect()} == {*found.items(), ("a/b/c/d/%20 é.csv", 2)}
 
 
-def test_daily_counts_follow_the_written_day(spark, scratch):
+def test_daily_counts_follow_the_written_day(spark, scratch, target):
     write_csv(f"{scratch}/land/1/{C.ORDERS.file_name()}", C.ORDERS.columns,
               [order(i, "delivered", "2018-07-09 00:00:00", ts=f"2018-07-02 {h}:00:00")
                for i, h in enumerate(("00", "10", "23"))])
@@ -121,8 +134,23 @@ def test_daily_counts_follow_the_written_day(spark, scratch):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
         daily = S.daily_counts(S.landing_stream(spark, f"{scratch}/land/*/{C.ORDERS.file_name()}"))
-        S.start_daily_counts(daily, f"{scratch}/days", f"{scratch}/cp").awaitTermination()
-        rows = read_buckets(spark, f"{scratch}/days", daily.schema).collect()
+        S.start_daily_counts(daily, target, f"{scratch}/cp").awaitTermination()
+        rows = current_rows(spark, target, daily.schema).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(str(r["day"]), r["orders"]) for r in rows] == [("2018-07-02", 3)]
+
+
+def test_one_impossible_date_closes_no_day_but_late_rows_are_dropped(spark, scratch, target):
+    days = [["2018-03-01", "2099-01-01"], ["2018-03-20", "2018-03-02"], ["2018-01-05", "2018-03-21"]]
+    for n, written in enumerate(days):
+        path = write_csv(f"{scratch}/land/{n}/{C.ORDERS.file_name()}", C.ORDERS.columns,
+                         [order(i, "delivered", "2018-07-09 00:00:00", ts=f"{day} 10:00:00") for i, day in enumerate(written)])
+        os.utime(path, (1_530_000_000 + n, 1_530_000_000 + n))
+    stream = S.landing_stream(spark, f"{scratch}/land/*/{C.ORDERS.file_name()}", max_files_per_trigger=1)
+    query = S.start_daily_counts(S.daily_counts(stream), target, f"{scratch}/cp")
+    query.awaitTermination()
+    found = {str(r["day"]) for r in current_rows(spark, target, None).collect()}
+    assert found == {"2018-03-01", "2018-03-20", "2018-03-02", "2018-03-21"}
+    assert sum(p["observedMetrics"]["orders"]["dated_after_landing"] for p in map(json.loads, (
+        p.json for p in query.recentProgress)) if "orders" in p["observedMetrics"]) == 1
