@@ -25,7 +25,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Characters read before, in and after a candidate; of a longer one its two ends.
+#: Characters read before, in and after a candidate; a longer one is read in windows that overlap by half.
 BEFORE, INSIDE, AFTER = 24, 48, 8
 
 Span = tuple[int, int, str]
@@ -43,22 +43,26 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long runs of key-like characters with a letter and a digit, apart from the known secrets."""
+    """Long runs of key-like characters with a letter and a digit, but for those within a known secret."""
     return [m.span() for m in CANDIDATE.finditer(text)
             if re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0])
-            and not any(m.start() < end and start < m.end() for start, end, _ in known)]
+            and not any(start <= m.start() and m.end() <= end for start, end, _ in known)]
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of the characters of a candidate and around it; 0 where there is none, 127 for any beyond ASCII."""
-    inside = text[start:end]
-    if len(inside) > INSIDE:
-        inside = inside[:INSIDE // 2] + inside[-INSIDE // 2:]
-    chars = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") \
+    """Codes of up to ``INSIDE`` characters of a candidate and those around; 0 where there is none, 127 for any beyond ASCII."""
+    end = min(end, start + INSIDE)
+    chars = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end].ljust(INSIDE, "\0") \
         + text[end:end + AFTER].ljust(AFTER, "\0")
     return np.minimum(np.frombuffer(chars.encode("utf-32-le"), np.uint32), 127).astype(np.uint8)
 
 
+def windows(text: str, start: int, end: int) -> list[np.ndarray]:
+    """Windows over a whole candidate, the last of them at its end."""
+    last = max(start, end - INSIDE)
+    return [window(text, at, end) for at in [*range(start, last, INSIDE // 2), last]]
+
+
 class CharacterNetwork:
     """Character vectors, one layer of filters over five characters, their maxima, and a logistic output."""
 
@@ -189,12 +193,11 @@ def scan_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sa
             known = [known_secrets(t) for t in texts_]
             others = [(i, *c) for i, (t, k) in enumerate(zip(texts_, known, strict=True)) for c in candidates(t, k)]
             spans = [list(k) for k in known]
-            for start in range(0, len(others), 1024):
-                part = others[start:start + 1024]
-                scores = network.value.scores(np.array([window(texts_[i], s, e) for i, s, e in part]))
-                for (i, s, e), score in zip(part, scores, strict=True):
-                    if score >= network.value.threshold:
-                        spans[i].append((s, e, "model"))
+            for i, s, e in others:
+                read = windows(texts_[i], s, e)
+                scores = (network.value.scores(np.array(read[k:k + 1024])).max() for k in range(0, len(read), 1024))
+                if max(scores) >= network.value.threshold:
+                    spans[i].append((s, e, "model"))
             yield pd.DataFrame({f"n_{kind}": [sum(x[2] == kind for x in k) for k in known] for kind in KINDS[:3]}
                                | {"known": [joined(k) for k in known], "spans": [joined(s) for s in spans]})
 
