@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..sources.tables import read_table
-from .common import stored
+from .common import batches_of, stored
 
 LONGEST = 5
 #: Bits of a table of codes, and of the part of it that one row holds.
@@ -36,8 +36,10 @@ TABLE_BITS, ROW_BITS = 26, 15
 RARE = 16
 #: Words a task counts at a time.
 BATCH_WORDS = 1 << 19
+#: Texts a task is handed at a time.
+BATCH_TEXTS = 1000
 #: Languages a worker remembers words of, and words of each.
-LANGUAGES, REMEMBERED = 8, 200_000
+LANGUAGES, REMEMBERED = 8, 100_000
 #: Joins the code of a phrase and of the word behind it.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -297,7 +299,12 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
     gives no phrases. Other columns, whatever their names, play no part. Words
     and phrases are told apart by 64-bit codes.
     """
-    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    with batches_of(docs.sparkSession, BATCH_TEXTS):
+        return _listed(docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")), top, min_count)
+
+
+def _listed(docs: DataFrame, top: int, min_count: int) -> DataFrame:
+    """The phrases of texts with a language."""
     encoded = stored(_encoded(docs), "word-codes")
     counts = stored(_word_counts(encoded), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -315,8 +322,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
         F.col("score") >= F.coalesce("last", F.lit(0))).drop("last"), "listed-phrases")
     parts = listed.select("code", F.posexplode("words").alias("at", "word_code"))
     spelt = _spelt(docs, parts.select(F.col("word_code").alias("code"))).withColumnRenamed("code", "word_code")
-    phrases = parts.join(spelt, "word_code").groupBy("code").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("phrase"))
+    phrases = stored(parts.join(spelt, "word_code").groupBy("code").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("phrase")), "phrase-texts")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return listed.join(phrases, "code").withColumn("rank", F.row_number().over(order).cast("long")).where(
         F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
