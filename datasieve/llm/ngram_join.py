@@ -1,9 +1,8 @@
 """Near-duplicate texts by the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash forest: in each tree a text stands under a
-sequence of minimum hashes, and texts sharing a prefix of it are candidates.
-Prefixes start long and are shortened until texts at the similarity sought meet
-in some tree with the target recall. Candidates are then compared exactly, in
+Candidates come from banded MinHash: in each of many trees a text stands under a
+sequence of minimum hashes, and texts that share it are candidates. The
+sequence is as long as the target recall at the similarity sought allows. Candidates are then compared exactly, in
 blocks of bounded size, and counted where they are compared: no pairs are
 written out, however many texts resemble each other.
 """
