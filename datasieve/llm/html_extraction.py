@@ -3,14 +3,18 @@
 A page becomes a sequence of blocks, each with the path of elements it stands
 in and its words. A bidirectional LSTM reads the whole sequence, so a block is
 judged by what surrounds it as well as by itself. The network is trained on
-practice pages: texts of real pages set into layouts whose parts are known.
+practice pages: texts of real pages set into layouts whose parts are known. On
+half of these the containers' names say nothing, so that words, links, lengths
+and neighbours must decide.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import escape, unescape
 
 import numpy as np
@@ -20,13 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..sources.tables import read_table
-from .common import Memory, about
-
-#: Elements whose content is never text of the page. Of these only svg can close itself with its start tag.
-SKIPPED = "script|style|template|noscript|textarea|select|svg|iframe|object|canvas"
-MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>""", re.S | re.I)
+from .common import Memory, about, with_results
+
+#: Elements whose content is never text of the page, with the pattern of their end.
+SKIPPED = {name: re.compile(rf"</{name}\s*>", re.I) for name in (
+    "script", "style", "textarea", "iframe", "template", "noscript", "select", "svg", "object", "canvas")}
+#: Those that hide the rest of a page if they are never closed; the others then count for nothing.
+RAW = frozenset(("script", "style", "textarea", "iframe"))
+#: The start of a comment or declaration, or a whole tag, in whose attributes quoted values may hold a ">".
+MARKUP = re.compile(r"""<(?:(!--)|([!?])|(/?)([a-z][^\s/>]*)((?:[^=>]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+>)?+)""", re.I)
+#: The same where quotes count for nothing.
+UNQUOTED = re.compile(r"<(?:(!--)|([!?])|(/?)([a-z][^\s/>]*)([^>]*>)?+)", re.I)
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements that stand within a line of text; every other element starts a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
@@ -34,84 +42,156 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base col embed hr link meta param source track".split())
 SPACE = re.compile(r"\s+")
 
-PATH, WORDS, OTHER = 64, 64, 6
+#: Places for the names on a block's path and for its own element, for its words, and for its other features.
+NAMES, OWN, WORDS, OTHER = 112, 16, 64, 10
+PATH = NAMES + OWN
 SIZE = PATH + WORDS + OTHER
 HIDDEN = 16
+#: Blocks that the network reads at a time, unless a single page has more.
+BATCH_BLOCKS = 1 << 15
 
 
 class Block:
-    """A run of text without a break, the places of its path's features, and its characters inside links."""
+    """A run of text without a break, its path's features as bits, its innermost elements, and its characters in links."""
+
+    __slots__ = ("inside", "linked", "path", "text")
 
-    __slots__ = ("linked", "path", "text")
+    def __init__(self, text: str, path: int, inside: list[int], linked: int):
+        self.text, self.path, self.inside, self.linked = text, path, inside, linked
 
-    def __init__(self, text: str, path: list[int], linked: int):
-        self.text, self.path, self.linked = text, path, linked
 
+def _place(name: str) -> int:
+    return zlib.crc32(name.encode())
 
-def _element(tag: str, attributes: str) -> list[int]:
+
+def _names(tag: str, attributes: str) -> int:
+    """The features of an element as bits: its name and the words of its class, id and role."""
     hints = " ".join(HINTS.findall(attributes)).lower() if "=" in attributes else ""
-    names = [tag, *re.findall(r"[a-z]{2,}", hints)]
-    return [zlib.crc32(n.encode()) % PATH for n in names]
+    bits = 0
+    for name in (tag, *re.findall(r"[a-z]{2,}", hints)):
+        bits |= 1 << _place(name) % NAMES
+    return bits
+
+
+_known_names = lru_cache(4096)(_names)
+
+
+def _element(tag: str, attributes: str) -> int:
+    return (_known_names if len(attributes) < 200 else _names)(tag, attributes)
+
+
+def _tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of all markup that isn't text, whether it closes an element, the element's name, its attributes.
+
+    Skipped elements come whole, and like comments without a name. Takes time in proportion to the page, however broken.
+    """
+    at, last, markup, unclosed = 0, html.rfind(">"), MARKUP, set()
+    while m := markup.search(html, at):
+        start, name, attributes = m.start(), (m[4] or "").lower(), m[5]
+        if m[1]:
+            end = html.find("-->", m.end())
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, False, "", ""
+            continue
+        if last < start:
+            # No tag ends behind here; only a comment can still begin.
+            start = html.find("<!--", start)
+            if start >= 0:
+                yield start, len(html), False, "", ""
+            return
+        at = m.end()
+        if attributes is None:
+            at = html.find(">", at) + 1
+            attributes = html[m.end():at]
+            if name:
+                # A quoted value that never ends: from here on every tag ends at its first ">".
+                markup = UNQUOTED
+        if name in SKIPPED and not m[3] and name not in unclosed and not (name == "svg" and attributes.endswith("/>")):
+            if close := SKIPPED[name].search(html, at):
+                at, name = close.end(), ""
+            elif name in RAW:
+                at, name = len(html), ""
+            else:
+                unclosed.add(name)
+        yield start, at, bool(m[3]), "" if name in SKIPPED else name, attributes
 
 
 def blocks_of(html: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space evened."""
     found: list[Block] = []
-    stack: list[tuple[str, list[int]]] = []
+    # Each open element: name, features of it and all around it, number.
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    in_link, linked, at = 0, 0, 0
+    in_link, linked, at, number = 0, 0, 0, 0
 
     def flush() -> None:
         nonlocal linked
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            found.append(Block(text, [f for _, features in stack for f in features], linked))
+            tag, path, _ = stack[-1]
+            found.append(Block(text, path | 1 << NAMES + _place(tag) % OWN, [n for _, _, n in stack[-3:]], linked))
         parts.clear()
         linked = 0
 
     html = html or ""
-    for m in MARKUP.finditer(html):
-        if m.start() > at:
-            parts.append(html[at:m.start()])
-            linked += in_link * (m.start() - at)
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, closes, tag, attributes in _tags(html):
+        if start > at:
+            parts.append(html[at:start])
+            linked += in_link * (start - at)
+        at = end
         if not tag:
             continue
         if tag in INLINE:
-            in_link = 1 - bool(m[2]) if tag == "a" else in_link
+            in_link = 1 - closes if tag == "a" else in_link
             if tag == "br":
                 parts.append(" ")
             continue
         flush()
-        if m[2]:
-            names = [name for name, _ in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag):]
+        if closes:
+            while opened[tag]:
+                name = stack.pop()[0]
+                opened[name] -= 1
+                if name == tag:
+                    break
         elif tag not in EMPTY:
-            if stack and stack[-1][0] == tag and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
+            if stack[-1][0] == tag and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
                 stack.pop()
-            stack.append((tag, _element(tag, m[4] or "")))
+                opened[tag] -= 1
+            number += 1
+            stack.append((tag, stack[-1][1] | _element(tag, attributes), number))
+            opened[tag] += 1
     parts.append(html[at:])
     flush()
     return found
 
 
 class Features:
-    """Input vectors of blocks: hashed path, hashed words, and size, links and place."""
+    """Input vectors of blocks: hashed path, hashed words, size, links and place, whether it stands beside the last one,
+    and the share of the page's text in its elements."""
 
     def __init__(self):
-        self.places = Memory(lambda word: zlib.crc32(word.encode()) % WORDS, 300_000)
+        self.places = Memory(lambda word: _place(word) % WORDS, 300_000)
 
     def page(self, blocks: list[Block]) -> np.ndarray:
         out = np.zeros((len(blocks), SIZE), np.float32)
+        if not blocks:
+            return out
+        paths = b"".join(b.path.to_bytes(PATH // 8, "little") for b in blocks)
+        out[:, :PATH] = np.unpackbits(np.frombuffer(paths, np.uint8).reshape(-1, PATH // 8), axis=1, bitorder="little")
+        own: Counter[int] = Counter()
+        for b in blocks:
+            for element in b.inside:
+                own[element] += max(len(b.text) - b.linked, 0)
+        total = sum(max(len(b.text) - b.linked, 0) for b in blocks) or 1
         for i, b in enumerate(blocks):
-            out[i, b.path] = 1
             words = b.text.lower().split()
             counts = np.bincount(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)), minlength=WORDS)
             out[i, PATH:PATH + WORDS] = counts / np.sqrt((counts * counts).sum())
-            out[i, PATH + WORDS:] = (1, np.log1p(len(words)) / 4, min(b.linked / len(b.text), 1), i / len(blocks),
-                                     b.text[-1] in ".!?", 1 / (1 + i))
+            shares = [own[element] / total for element in b.inside[::-1]]
+            beside = i > 0 and b.inside[:-1][-1:] == blocks[i - 1].inside[:-1][-1:]
+            out[i, PATH + WORDS:] = (1, beside, np.log1p(len(words)) / 4, min(b.linked / len(b.text), 1), i / len(blocks),
+                                     b.text[-1] in ".!?", 1 / (1 + i), *shares, *[1] * (3 - len(shares)))
         return out
 
 
@@ -183,16 +263,18 @@ class BlockLabeller:
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For every page, the probability of each block to be main text."""
-        order = sorted(range(len(pages)), key=lambda i: len(pages[i]))
         found: list[np.ndarray] = [np.empty(0)] * len(pages)
-        for start in range(0, len(order), 64):
-            part = [i for i in order[start:start + 64] if len(pages[i])]
-            if part:
-                for i, chances in zip(part, self._run([pages[i] for i in part])[-1], strict=True):
-                    found[i] = chances[:len(pages[i])]
+        part: list[int] = []
+        order = [i for i in sorted(range(len(pages)), key=lambda i: len(pages[i])) if len(pages[i])]
+        for i, following in zip(order, [*order[1:], None], strict=False):
+            part.append(i)
+            if following is None or len(part) == 64 or (len(part) + 1) * len(pages[following]) > BATCH_BLOCKS:
+                for j, chances in zip(part, self._run([pages[j] for j in part])[-1], strict=True):
+                    found[j] = chances[:len(pages[j])]
+                part = []
         return found
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], passes: int = 8, rate: float = 0.01) -> None:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], passes: int = 6, rate: float = 0.01) -> None:
         """Trains on pages whose blocks are labelled 1 (main text) or 0."""
         random, step = np.random.default_rng(4), 0
         weights = [*self.ahead.weights, *self.behind.weights, self.out]
@@ -215,71 +297,141 @@ class BlockLabeller:
                     w -= rate * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-7)
 
 
-#: Containers of a page's main text and of everything around it, as sites name them.
-MAIN = ["<article>", "<main>", "<article class='post'>", "<div class='article-body'>", "<div id='content'>",
-        "<div class='entry-content'>", "<section class='story'>", "<div role='main'>"]
-AROUND = ["<nav>", "<header>", "<footer>", "<aside>", "<div class='ad'>", "<div class='sidebar'>", "<div id='menu'>",
-          "<div class='cookie-notice'>", "<div class='banner advert'>", "<div class='related links'>", "<form>",
-          "<section id='comments'>", "<div class='comment'>", "<div class='newsletter popup'>", "<div class='share'>",
-          "<ul class='breadcrumbs'>", "<div class='notice'>", "<div class='promo'>", "<section class='comments'>"]
-
-
-def practice_pages(texts: list[str], number: int, seed: int = 8) -> Iterator[tuple[str, list[int]]]:
-    """Pages set from the given texts, with a label for each block: 1 for the article, 0 for the rest."""
-    random = np.random.default_rng(seed)
-    pick = lambda things: things[int(random.integers(len(things)))]
-
-    def around() -> tuple[str, list[int]]:
-        start = pick(AROUND)
-        tag = re.match(r"<(\w+)", start)[1]
-        comments = "comment" in start
-        n = int(random.integers(1, 5))
-        listed = not comments and random.random() < 0.5
-        inner = []
-        for _ in range(n):
-            words = pick(texts).split()
-            text = escape(" ".join(words if comments else words[:int(random.integers(1, 12))]))
-            linked = f"<a href='/x'>{text}</a>" if listed or random.random() < 0.3 else text
-            inner.append(f"<li>{linked}</li>" if listed else f"<p>{linked}</p>" if n > 1 else linked)
-        return f"{start}{''.join(inner)}</{tag}>", [0] * n
-
-    for _ in range(number):
-        start = pick(MAIN)
-        tag = re.match(r"<(\w+)", start)[1]
-        title = escape(" ".join(pick(texts).split()[:10]))
-        paragraphs = [pick(["<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<li>{}</li>", "<h2>{}</h2>",
-                            "<blockquote>{}</blockquote>"]).format(escape(pick(texts)))
-                      for _ in range(int(random.integers(1, 12)))]
-        body = [(f"{start}<h1>{title}</h1>{''.join(paragraphs)}</{tag}>", [1] * (1 + len(paragraphs)))]
-        before, after = ([around() for _ in range(int(random.integers(0, 5)))] for _ in range(2))
-        parts = [*before, *body, *after]
-        yield (f"<html><head><title>{title}</title></head><body>{''.join(p for p, _ in parts)}</body></html>",
-               [0, *[label for _, labels in parts for label in labels]])
-
-
-def trained_labeller(pages: DataFrame, sample: int, practice: int = 1500) -> BlockLabeller:
-    """A network trained on practice pages made of the texts of about ``sample`` pages."""
-    rows = about(pages.where("html IS NOT NULL"), sample, "id").select("html").collect()
+#: Openings of a page's parts, as sites name them. Half of the practice pages use names that say nothing instead.
+NAMED = {
+    "main": ["<article>", "<main>", "<article class='post'>", "<div class='article-body'>", "<div id='content'>",
+             "<div class='entry-content'>", "<section class='story'>", "<div role='main'>"],
+    "menu": ["<nav>", "<header>", "<div id='menu'>", "<ul class='breadcrumbs'>", "<div class='navbar'>"],
+    "notice": ["<div class='cookie-notice'>", "<div class='notice'>", "<div class='newsletter popup'>", "<div class='banner'>"],
+    "advert": ["<div class='ad'>", "<div class='banner advert'>", "<div class='promo'>", "<aside class='sponsored'>"],
+    "links": ["<aside>", "<div class='sidebar'>", "<div class='related links'>", "<div class='share'>"],
+    "form": ["<form>", "<form class='search'>"],
+    "comments": ["<section id='comments'>", "<div class='comments'>", "<section class='comments'>", "<aside class='comments'>"],
+    "footer": ["<footer>", "<div id='footer'>", "<footer class='site-footer'>"],
+}
+#: Phrases that stand around articles on many sites.
+PHRASES = {
+    "menu": ["Home", "News", "About us", "Contact", "Sign in", "Log in", "Products", "Blog", "Help", "Search", "Menu"],
+    "notice": ["We use cookies to improve your experience.", "Accept all cookies", "Subscribe to our newsletter",
+               "Please enable JavaScript to view this site.", "By continuing you agree to our use of cookies."],
+    "advert": ["Advertisement", "Sponsored", "Buy now and save 20%", "Free shipping on all orders"],
+    "links": ["Related articles", "Most read", "Share on social media", "Follow us", "Tags", "Read more", "Next page"],
+    "form": ["Email address", "Your name", "Send", "Search this site", "Password"],
+    "comments": ["Reply", "Report", "2 hours ago", "3 comments", "Leave a comment", "posted on 5 May 2021 at 10:12"],
+    "footer": ["© 2021 All rights reserved.", "Privacy policy", "Terms of use", "Imprint", "© example.com"],
+}
+BEFORE, AFTER = ("menu", "menu", "notice", "advert", "links", "form"), ("comments", "links", "advert", "notice", "form", "footer")
+#: Stands at the start of every block of a practice page's article.
+MARK = "\ue000"
+
+
+class PracticePages:
+    """Pages set from given texts, in which a mark shows what belongs to the article."""
+
+    def __init__(self, texts: list[str], seed: int = 8):
+        self.texts, self.random = texts, np.random.default_rng(seed)
+        self.named = True
+
+    def pick(self, things):
+        return things[int(self.random.integers(len(things)))]
+
+    def chance(self, share: float) -> bool:
+        return self.random.random() < share
+
+    def text(self, most: int | None = None) -> str:
+        """A text, or up to ``most`` words of one."""
+        words = self.pick(self.texts).split()
+        return escape(" ".join(words if most is None else words[:int(self.random.integers(1, most + 1))]))
+
+    def within(self, kind: str, inner: str) -> str:
+        """The content in a container of this kind."""
+        if self.named:
+            start = self.pick(NAMED[kind])
+        else:
+            name = "".join(self.pick("abcdefghijklmnopqrstuvwxyz0123456789-") for _ in range(int(self.random.integers(1, 9))))
+            start = self.pick(["<div>", f"<div class='{name}'>", f"<div id='{name}'>", f"<section class='{name}'>",
+                               "<table><tr><td>"])
+        if start == "<table><tr><td>":
+            return f"{start}{inner}</td></tr></table>"
+        return f"{start}{inner}</{re.match(r'<([a-z]+)', start)[1]}>"
+
+    def phrase(self, kind: str, most: int) -> str:
+        return escape(self.pick(PHRASES[kind])) if self.chance(0.4) else self.text(most)
+
+    def around(self, kind: str) -> str:
+        """A part that doesn't belong to the article."""
+        count = int(self.random.integers(1, 8))
+        if kind in ("menu", "links"):
+            most = 3 if kind == "menu" else 10
+            links = [f"<a href='/x'>{self.phrase(kind, most)}</a>" for _ in range(count)]
+            inner = self.pick([lambda: "<ul>" + "".join(f"<li>{x}</li>" for x in links) + "</ul>", lambda: " | ".join(links),
+                               lambda: "".join(f"<div>{x}</div>" for x in links)])()
+            return self.within(kind, (f"<h3>{self.phrase(kind, 3)}</h3>" if kind == "links" and self.chance(0.5) else "") + inner)
+        if kind == "comments":
+            inner = "".join(self.pick(["<div>{}</div>", "<li>{}</li>", "<div class='comment'>{}</div>" if self.named else "<div>{}</div>"])
+                            .format((f"<b>{self.text(2)}</b> <div>{self.phrase(kind, 2)}</div>" if not self.named or self.chance(0.5) else "")
+                                    + f"<p>{self.text(None if self.chance(0.5) else 20)}</p>"
+                                    + ("<a href='#'>Reply</a>" if not self.named or self.chance(0.5) else ""))
+                            for _ in range(count))
+            return self.within(kind, inner if self.chance(0.7) else f"<p>{self.text()}</p>" if self.named else inner)
+        if kind == "form":
+            return self.within(kind, "".join(f"<label>{self.phrase(kind, 3)}</label><input>" for _ in range(count)))
+        lines = [self.phrase(kind, 20) for _ in range(1 + count // 4)]
+        if kind == "footer" and self.chance(0.6):
+            lines[-1] = f"&copy; {self.text(15)}"
+        return self.within(kind, lines[0] if len(lines) == 1 else "".join(f"<p>{x}</p>" for x in lines))
+
+    def article(self, title: str) -> str:
+        shapes = ["<p>{}</p>"] * 6 + ["<p>{}", "<p><em>{}</em></p>", "<ul><li>{}</li></ul>", "<h2>{}</h2>",
+                                      "<blockquote>{}</blockquote>", "<div>{}</div>", "<p>{} <a href='/x'>more</a></p>"]
+        parts = [self.pick(shapes).format(MARK + self.text(8 if self.chance(0.1) else None))
+                 for _ in range(int(self.random.integers(1, 12)))]
+        if self.named and self.chance(0.15):
+            parts.insert(int(self.random.integers(len(parts) + 1)), self.around("advert"))
+        return self.within("main", (f"<h1>{MARK}{title}</h1>" if self.chance(0.9) else "") + "".join(parts))
+
+    def page(self) -> str:
+        self.named = self.chance(0.5)
+        title = self.text(10)
+        before, after = ("".join(self.around(self.pick(kinds)) for _ in range(int(self.random.integers(0, 4))))
+                         for kinds in (BEFORE, AFTER))
+        # Most pages start with a menu and end with a footer.
+        before = (self.around("menu") if self.chance(0.6) else "") + before
+        after += self.around("footer") if self.chance(0.6) else ""
+        body = before + self.article(title) + after
+        if self.chance(0.4):
+            body = f"<div class='{self.pick(['wrapper', 'page', 'container', 'x1', 'layout'])}'>{body}</div>"
+        return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
+
+
+def trained_labeller(pages: DataFrame, sample: int, longest: int, practice: int = 2000) -> BlockLabeller:
+    """A network trained on practice pages made of the texts of about ``sample`` pages of at most ``longest`` characters."""
+    rows = about(pages.where(F.char_length("html") <= longest), sample, "id").select("html").collect()
     texts = [b.text for r in rows for b in blocks_of(r["html"])] or ["text"]
-    features, vectors, labels = Features(), [], []
-    for html, truth in practice_pages(texts, practice):
-        blocks = blocks_of(html)
-        if len(blocks) == len(truth):
-            vectors.append(features.page(blocks))
-            labels.append(np.array(truth))
+    features, vectors, labels, writer = Features(), [], [], PracticePages(texts)
+    for _ in range(practice):
+        blocks = blocks_of(writer.page())
+        labels.append(np.array([MARK in b.text for b in blocks], np.float32))
+        for b in blocks:
+            b.text = b.text.replace(MARK, "") or "."
+        vectors.append(features.page(blocks))
     labeller = BlockLabeller()
     labeller.fit(vectors, labels)
     return labeller
 
 
-def extract_text(pages: DataFrame, html: str = "html", page_id: str = "page_id", sample: int = 300) -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", page_id: str = "page_id", sample: int = 300,
+                 longest: int = 100_000) -> DataFrame:
     """The other columns of ``pages`` with ``text``, the main text, and ``n_chars``, its code points.
 
     Blocks of the main text are joined by line breaks. A page without any, and
-    a null page, has an empty text. Repeated rows come out alike.
+    a null page, has an empty text. Repeated rows come out alike, an empty table
+    gives an empty one, and the results replace columns of their name. The
+    network learns from about ``sample`` pages of at most ``longest``
+    characters; it reads all pages, and reads them whole.
     """
     lessons = pages.select(F.col(page_id).alias("id"), F.col(html).alias("html"))
-    labeller = pages.sparkSession.sparkContext.broadcast(trained_labeller(lessons, sample))
+    labeller = pages.sparkSession.sparkContext.broadcast(trained_labeller(lessons, sample, longest))
 
     @pandas_udf("string")
     def main_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -293,9 +445,9 @@ def extract_text(pages: DataFrame, html: str = "html", page_id: str = "page_id",
                           for blocks, found in zip(part, chances, strict=True)]
             yield pd.Series(texts, dtype=object)
 
-    others = [c for c in pages.columns if c not in (html, "text", "n_chars")]
-    return pages.withColumn("text", main_text(html)).select(
-        *others, "text", F.char_length("text").cast("long").alias("n_chars"))
+    others = F.struct(*[c for c in pages.columns if c.lower() != html.lower()])
+    return with_results(pages.select(others.alias("row"), main_text(html).alias("t")), "row",
+                        text=F.col("t"), n_chars=F.char_length("t").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
