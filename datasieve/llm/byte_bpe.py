@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,8 @@ SPLIT = regex.compile(
 #: White space and the word behind it: pieces never reach across these runs' starts.
 RUNS = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 UNEVEN_SPACE = regex.compile(r"\p{White_Space} ")
-#: Words whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+#: Bytes that a worker spends on remembering words and their ids before it starts afresh.
+REMEMBERED = 100_000_000
 #: Longer pieces are merged on their own, shorter ones many at a time.
 SHORT = 64
 NO_PAIR = 1 << 62
@@ -46,12 +47,13 @@ class ByteBpe:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.bytes = [self.ranks[bytes([b])] for b in range(256)]
-        #: The rank of two tokens joined, by the first one's id times 65,536 plus the second one's.
-        self.joined = {self.ranks[t[:i]] << 16 | self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
+        #: The rank of two tokens joined, by the first one's id in the upper and the second one's in the lower 32 bits.
+        self.joined = {self.ranks[t[:i]] << 32 | self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
                        for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
         pairs = sorted(self.joined.items())
         self.pair_keys, self.pair_ranks = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
         self.runs: dict[str, bytes] = {}
+        self.remembered = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -63,7 +65,7 @@ class ByteBpe:
         # A leaf holds its pair's rank above its position, so the least leaf is the leftmost of lowest rank.
         tree = [NO_PAIR] * (2 * size)
         for i in range(n - 1):
-            if (rank := joined.get(ids[i] << 16 | ids[i + 1])) is not None:
+            if (rank := joined.get(ids[i] << 32 | ids[i + 1])) is not None:
                 tree[size + i] = rank << 32 | i
         for k in range(size - 1, 0, -1):
             a, b = tree[2 * k], tree[2 * k + 1]
@@ -78,7 +80,7 @@ class ByteBpe:
             for at, a, b in ((gone, gone, gone), (i, i, right), (left, left, i)):
                 if at < 0:
                     continue
-                rank = joined.get(ids[a] << 16 | ids[b]) if a != gone and b < n else None
+                rank = joined.get(ids[a] << 32 | ids[b]) if a != gone and b < n else None
                 k, value = size + at, NO_PAIR if rank is None else rank << 32 | at
                 tree[k] = value
                 while k > 1:
@@ -92,7 +94,7 @@ class ByteBpe:
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Leaves for pairs of ids at these places; a negative id makes no pair."""
-        keys = left << 16 | right
+        keys = left << 32 | right
         found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         known = (self.pair_keys[found] == keys) & (left >= 0) & (right >= 0)
         return np.where(known, self.pair_ranks[found] << 32 | at, NO_PAIR)
@@ -147,7 +149,9 @@ class ByteBpe:
             for start in range(0, len(alike), 8192):
                 part = alike[start:start + 8192]
                 found.update(zip(part, self.merge_short(part), strict=True))
-        self.runs.update((run, b"".join(map(found.__getitem__, parts))) for run, parts in pieces.items())
+        for run, parts in pieces.items():
+            ids = self.runs[run] = b"".join(map(found.__getitem__, parts))
+            self.remembered += 100 + getsizeof(run) + getsizeof(ids)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of texts as little-endian unsigned 32-bit integers; none for null."""
@@ -155,8 +159,9 @@ class ByteBpe:
         for start in range(0, len(texts), 256):
             part = [_runs(t) for t in texts[start:start + 256]]
             every = set().union(*part)
-            if len(self.runs) > REMEMBERED:
+            if self.remembered > REMEMBERED:
                 self.runs.clear()
+                self.remembered = 0
             self.learn(every.difference(self.runs))
             out += [b"".join(map(self.runs.__getitem__, runs)) for runs in part]
         return out

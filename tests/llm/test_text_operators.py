@@ -1,5 +1,6 @@
 """Corpus operators on small invented texts, compared with brute force, with odd rows among them."""
 
+import base64
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from datasieve.llm import byte_bpe
 from datasieve.llm.byte_bpe import ByteBpe, decoder, tokenize
 from datasieve.llm.host_rules import host_rules
 from datasieve.llm.line_dedup import dedupe_lines
@@ -176,3 +178,25 @@ def test_mixing_meets_targets_without_exceeding_twice_a_source(spark):
     host_rules, dedupe_lines, ngram_join, lambda d: mix_sources(d, F.length("text"))])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
+
+
+def test_bpe_reads_vocabularies_beyond_65536_ids():
+    ranks = {bytes([b]): 70_000 + b for b in range(256)}
+    # Ids that would meet if only their lower 16 bits counted.
+    ranks |= {b"ab": 65_536 * 2 + 97, b"abc": 65_536 * 3, b"cd": 65_536 * 4 + 70_000 % 65_536, b"abcd": 65_536 * 5}
+    bpe = ByteBpe(b"\n".join(base64.b64encode(t) + b" %d" % r for t, r in ranks.items()))
+    known = tiktoken.Encoding("t", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    for text in ("abcd", "abcab", "cdab", "abccd", "bcdabc" * 20, "dcba"):
+        assert memoryview(bpe.encode_all([text])[0]).cast("I").tolist() == known.encode_ordinary(text)
+
+
+def test_bpe_forgets_long_words_before_they_fill_the_memory(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as f:
+        bpe = ByteBpe(f.read())
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 200_000)
+    rnd = random.Random(8)
+    for _ in range(12):
+        text = "".join(rnd.choices("漢字仮名交文", k=2000))
+        assert bpe.decode(bpe.encode_all([text])[0]).decode() == text
+        assert sum(map(len, bpe.runs.values())) < 300_000
