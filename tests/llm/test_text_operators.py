@@ -182,11 +182,11 @@ def test_empty_tables_give_empty_results(docs, operator):
 
 def test_bpe_reads_vocabularies_beyond_65536_ids():
     ranks = {bytes([b]): 70_000 + b for b in range(256)}
-    # Ids that would meet if only their lower 16 bits counted.
-    ranks |= {b"ab": 65_536 * 2 + 97, b"abc": 65_536 * 3, b"cd": 65_536 * 4 + 70_000 % 65_536, b"abcd": 65_536 * 5}
+    # Packed in 16 bits, the pair "cb" would pass for "ab".
+    ranks |= {b"a": 0x20000, b"c": 0x20001, b"b": 0x10005, b"ab": 300_000, b"abc": 300_001}
     bpe = ByteBpe(b"\n".join(base64.b64encode(t) + b" %d" % r for t, r in ranks.items()))
     known = tiktoken.Encoding("t", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
-    for text in ("abcd", "abcab", "cdab", "abccd", "bcdabc" * 20, "dcba"):
+    for text in ("ab", "cb", "cbab", "abcb", "bcdabc" * 20, "dcba"):
         assert memoryview(bpe.encode_all([text])[0]).cast("I").tolist() == known.encode_ordinary(text)
 
 
