@@ -7,12 +7,16 @@ Short lines, one word apart, are found through their deletion neighbourhood:
 each line emits a key for itself without each of its words, and for itself as it
 is; lines that differ by one edit share such a key. Only lines that share their first
 or last half with another go that far, as one edit leaves one of them intact.
-Long lines are found through bands of minimum hashes over three words in a row.
 
-Lines are compared with the earliest line of each key and band, and long ones without
-a match there with a fixed number of others, so the work grows with the lines,
-however many share a key. What is found is verified by the edit distance of the
-whole lines, with one character standing for each word.
+Long lines are found through their runs of three words. An edit changes three runs at
+most, so of the runs two near copies have, in one fixed order, the first they share is
+among the first 3 * edits + 1 of each. These few are a line's marks, and no near copy is missed.
+
+Lines are compared with the earliest line of each key and mark first, which settles all
+short lines and most copies of long ones. Long lines without a match there are compared with every
+earlier line that shares a mark, is about as long and has about the same words by a
+sketch of 64 bits. What is left is verified by the edit distance of the whole lines, with
+one character standing for each word.
 """
 
 from __future__ import annotations
@@ -22,28 +26,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .collocations import code_table
-from .common import bind, packed, stored, with_results
+from .collocations import TABLE_BITS, code_table
+from .common import batches_of, bind, packed, stored, with_results
 
 #: A row's identity: its id, and its text's hash where an id repeats.
 DOCUMENT = ["doc", "text_hash"]
 #: So many words of a line allow one edit; lines of twice as many are long.
 WORDS_PER_EDIT = 20
 LONG = 2 * WORDS_PER_EDIT
-#: Bands of a long line, each of two minima. Of pairs at the bound, 1 in 700 shares none of them; of closer ones, fewer.
-BANDS = 8
-#: Earlier lines of each band with which a long line is compared if the earliest is no near copy.
-GROUPS = 16
-#: Words a task works on at a time, and words whose codes a worker remembers.
-BATCH_WORDS, REMEMBERED = 1 << 20, 600_000
+#: Words in a run, and bits of its place in the order of runs.
+RUN, RUN_BITS = 3, np.uint64(40)
+#: A word's code ends in its length in bytes, up to this one.
+LONGEST_WORD = 15
+#: Texts a task is handed at a time, words it works on at a time, and words whose codes a worker remembers.
+BATCH_TEXTS, BATCH_WORDS, REMEMBERED = 1000, 1 << 18, 300_000
+#: Where a line's number joins its text's hash, in the bits that a table of codes looks at.
+PLACE_SHIFT = 64 - TABLE_BITS
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-_MIX = np.random.default_rng(17).integers(0, 1 << 63, 2 * BANDS + 4, np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.random.default_rng(17).integers(0, 1 << 63, 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _mixed(codes: np.ndarray, salt) -> np.ndarray:
@@ -89,20 +95,31 @@ class Lines:
                       _mixed(self.part(lines, first + less, size + less), 2 * size + 1)]
         return np.stack(found, axis=1)
 
-    def bands(self, lines: np.ndarray) -> np.ndarray:
-        """For each band a hash of two minima over three words in a row."""
+    def runs(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first runs of these lines, as many as near copies need to share one, and how many of each line.
+
+        Runs of long words come first, as fewer lines share them by chance; then their hash decides.
+        """
         if not len(lines):
-            return np.empty((0, BANDS), np.uint64)
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        count = self.sizes[lines] - RUN + 1
+        at = np.arange(count.sum()) + np.repeat(self.starts[lines] - np.cumsum(count) + count, count)
         c = self.codes
-        grams = np.full(len(c), np.iinfo(np.uint64).max)
-        inside = (c[:-2] != 0) & (c[1:-1] != 0) & (c[2:] != 0)
-        grams[:-2][inside] = _mixed((c[:-2] * _STEP + c[1:-1]) * _STEP + c[2:], 3)[inside]
-        lows = []
-        for odd in _MIX[4:]:
-            turned = (grams * odd) >> np.uint64(1)
-            turned[grams == np.iinfo(np.uint64).max] = np.iinfo(np.uint64).max
-            lows.append(np.minimum.reduceat(turned, self.starts)[lines])
-        return np.stack([_mixed(a * _STEP + b, 4 + i) for i, (a, b) in enumerate(zip(lows[::2], lows[1::2], strict=True))], axis=1)
+        hashes = _mixed((c[at] * _STEP + c[at + 1]) * _STEP + c[at + 2], 3) >> (np.uint64(68) - RUN_BITS)
+        length = c & np.uint64(LONGEST_WORD)
+        shortness = (np.uint64(RUN * LONGEST_WORD) - length[at] - length[at + 1] - length[at + 2]) // np.uint64(RUN)
+        owner = np.repeat(np.arange(len(lines), dtype=np.uint64), count)
+        ordered = np.sort((owner << RUN_BITS) | (shortness << (RUN_BITS - np.uint64(4))) | hashes)
+        ordered = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+        owner = (ordered >> RUN_BITS).astype(np.int64)
+        place = np.arange(len(ordered)) - np.searchsorted(owner, np.arange(len(lines)))[owner]
+        kept = place <= RUN * (self.sizes[lines] // WORDS_PER_EDIT)[owner]
+        return _mixed(ordered[kept] & ((np.uint64(1) << RUN_BITS) - np.uint64(1)), 4), np.bincount(owner[kept], minlength=len(lines))
+
+    def sketches(self) -> np.ndarray:
+        """64 bits for each line, one of which each word turns over: an edit changes two at most."""
+        bits = np.where(self.codes == 0, np.uint64(0), np.uint64(1) << (self.codes >> np.uint64(58)))
+        return np.bitwise_xor.reduceat(bits, self.starts)
 
     def neighbourhood(self, line: int) -> np.ndarray:
         """One key for each word of a line left out, and one for each place where a word could be added.
@@ -120,25 +137,32 @@ class Lines:
         return ((words >> np.uint64(20)) % np.uint64(0xF0000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Lines, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Lines of some rows at a time, the rows, and for each line its row and number."""
+def _read(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[tuple[Lines, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Lines of some rows at a time, the rows, and for each line its row and number; of ``wanted`` places only, if given."""
     known = {b"\xff": 0}
     for batch in batches:
-        texts, start, held, size = batch.column("text"), 0, [], 0
+        texts, hashes = batch.column("text"), batch.column("text_hash").to_numpy().view(np.uint64)
+        start, held, numbers, size = 0, [], [], 0
         for i in range(len(texts)):
-            words = (texts[i].as_py().encode() + b"\n").replace(b"\n", b" \xff ").split()
+            text = texts[i].as_py().encode()
+            every = np.arange(text.count(b"\n") + 1)
+            if wanted is not None:
+                every = every[wanted.value.holds(hashes[i] ^ (every.astype(np.uint64) << np.uint64(PLACE_SHIFT)))]
+                parts = text.split(b"\n") if len(every) else []
+                text = b"\n".join([parts[n] for n in every])
+            words = (text + b"\n").replace(b"\n", b" \xff ").split() if len(every) else []
             if len(known) > REMEMBERED:
                 known = {b"\xff": 0}
             for w in set(words).difference(known):
-                known[w] = xxhash.xxh3_64_intdigest(w) or 1
+                known[w] = xxhash.xxh3_64_intdigest(w) & ~LONGEST_WORD | min(len(w), LONGEST_WORD)
             held.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+            numbers.append(every)
             size += len(words)
             if size >= BATCH_WORDS or i == len(texts) - 1:
-                lines = Lines(np.concatenate(held))
-                counts = np.array([np.count_nonzero(c == 0) for c in held])
-                rows = np.repeat(np.arange(len(held)), counts)
-                yield lines, batch.slice(start, len(held)), rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-                start, held, size = i + 1, [], 0
+                if size:
+                    rows = np.repeat(np.arange(len(held)), [len(n) for n in numbers])
+                    yield Lines(np.concatenate(held)), batch.slice(start, len(held)), rows, np.concatenate(numbers)
+                start, held, numbers, size = i + 1, [], [], 0
 
 
 def _listed(values: list[np.ndarray]) -> pa.Array:
@@ -162,27 +186,30 @@ def _line_table(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
             kept = np.flatnonzero(lines.sizes >= max(min_words, 1))
             able = kept[lines.sizes[kept] >= near_words]
             short, long = able[lines.sizes[able] <= LONG], able[lines.sizes[able] >= LONG]
-            owner = np.concatenate([np.repeat(short, 4), np.repeat(long, BANDS)])
-            marks = np.concatenate([lines.halves(short).ravel(), lines.bands(long).ravel()])[np.argsort(owner, kind="stable")]
+            runs, each = lines.runs(long)
+            owner = np.concatenate([np.repeat(short, 4), np.repeat(long, each)])
+            marks = np.concatenate([lines.halves(short).ravel(), runs])[np.argsort(owner, kind="stable")]
             counts = np.bincount(owner, minlength=len(lines.sizes))[kept]
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.record_batch(_place(rows, at[kept], numbers[kept]) | {
                 "h": lines.hashes()[kept].view(np.int64), "n": pa.array(lines.sizes[kept], pa.int32()),
+                "sketch": lines.sketches()[kept].view(np.int64),
                 "marks": pa.ListArray.from_arrays(pa.array(ends), pa.array(marks.view(np.int64)))})
 
     kind = docs.schema["doc"].dataType.simpleString()
-    found = docs.mapInArrow(measure, f"doc {kind}, text_hash long, line_no int, h long, n int, marks array<long>")
-    return found.select(F.struct(*DOCUMENT, "line_no").alias("place"), "h", "n", "marks")
+    found = docs.mapInArrow(measure, f"doc {kind}, text_hash long, line_no int, h long, n int, sketch long, marks array<long>")
+    return found.select(F.struct(*DOCUMENT, "line_no").alias("place"), "h", "n", "sketch", "marks")
 
 
 def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Signs and, of short lines, neighbourhood of the lines in ``wanted`` (h, place)."""
-    table = code_table(wanted.select(F.col("h").alias("code")))
+    line_no = F.shiftleft(F.col("place.line_no").cast("long"), PLACE_SHIFT)
+    table = code_table(wanted.select(F.col("place.text_hash").bitwiseXOR(line_no).alias("code")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines, rows, at, numbers in _read(batches):
+        for lines, rows, at, numbers in _read(batches, table):
             hashes = lines.hashes()
-            kept = np.flatnonzero(table.value.holds(hashes) & (lines.sizes > 0))
+            kept = np.flatnonzero(lines.sizes)
             none = np.empty(0, np.uint64)
             yield pa.record_batch(_place(rows, at[kept], numbers[kept]) | {
                 "h": hashes[kept].view(np.int64), "n": pa.array(lines.sizes[kept], pa.int32()),
@@ -195,13 +222,25 @@ def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "h").where(F.col("found_at").eqNullSafe(F.col("place"))).drop("found_at")
 
 
-def _with_first(lines: DataFrame, keys: DataFrame, groups: int = 1) -> DataFrame:
-    """``lines`` (h, place, key) beside the earliest line that shares a key: ``h`` and ``first``.
+def _with_first(keys: DataFrame) -> DataFrame:
+    """Each line (h, place, key) beside the earliest line that shares a key: ``h`` and ``first``."""
+    first = keys.groupBy("key").agg(F.min(F.struct("place", "h")).alias("first"))
+    return keys.join(first, "key").where("first.place < place").select("h", F.col("first.h").alias("first")).distinct()
 
-    With several ``groups`` the lines of a key are dealt into so many, and each group's earliest is taken.
-    """
-    first = keys.groupBy("key", F.pmod(F.xxhash64("key", "h"), F.lit(groups))).agg(F.min(F.struct("place", "h")).alias("first"))
-    return lines.join(first, "key").where("first.place < place").select("h", F.col("first.h").alias("first")).distinct()
+
+def _edits(n: str, other: str) -> Column:
+    """The edits that near copies of so many words may be apart."""
+    return F.greatest(F.lit(1), F.floor(F.least(n, other) / WORDS_PER_EDIT)).cast("int")
+
+
+def _with_earlier(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """``lines`` (h, n, sketch, place, key) beside every earlier line of ``marks`` that shares a key and may be a near copy."""
+    earlier = marks.select("key", *[F.col(c).alias(f"first_{c}") for c in ("h", "n", "sketch", "place")])
+    edits = _edits("n", "first_n")
+    return lines.join(earlier, "key").where(
+        (F.col("first_place") < F.col("place")) & (F.abs(F.col("n") - F.col("first_n")) <= edits)
+        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("first_sketch"))) <= 2 * edits)
+    ).select("h", F.col("first_h").alias("first")).distinct()
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -212,9 +251,10 @@ def _shared(keys: DataFrame) -> DataFrame:
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that are near copies of an earlier line."""
-    likely = stored(_shared(distinct.select("h", "n", "place", F.explode("marks").alias("key"))), "likely-lines")
-    lines = stored(_likely_lines(docs, likely.select("h", "place").distinct()), "read-lines")
-    edits = F.greatest(F.lit(1), F.floor(F.least("n", "first_n") / WORDS_PER_EDIT)).cast("int")
+    likely = stored(_shared(distinct.select("h", "n", "sketch", "place", F.explode("marks").alias("key"))), "likely-lines")
+    with batches_of(docs.sparkSession, BATCH_TEXTS):
+        lines = stored(_likely_lines(docs, likely.select("h", "place").distinct()), "read-lines")
+    edits = _edits("n", "first_n")
 
     def near(pairs: DataFrame) -> DataFrame:
         earlier = lines.select(*[F.col(c).alias(f"first_{c}") for c in ("n", "signs")], F.col("h").alias("first"))
@@ -223,11 +263,10 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             & (F.call_function("levenshtein", F.col("signs"), F.col("first_signs"), edits) >= 0)).select("h").distinct()
 
     keys = stored(_shared(lines.select("h", "place", F.explode("keys").alias("key"))), "shared-keys")
-    bands = likely.where(F.col("n") >= LONG).select("h", "place", "key")
-    found = stored(near(_with_first(keys, keys).union(_with_first(bands, bands)).distinct()), "near-copies")
-    # The earliest line of a band may differ too much where another doesn't.
-    rest = bands.join(found, "h", "left_anti")
-    return found.union(near(_with_first(rest, bands, GROUPS)))
+    marks = likely.where(F.col("n") >= LONG).select("h", "n", "sketch", "place", "key")
+    found = stored(near(_with_first(keys).union(_with_first(marks)).distinct()), "near-copies")
+    # The earliest line with a mark may differ too much where another doesn't.
+    return found.union(near(_with_earlier(marks.join(found, "h", "left_anti"), marks)))
 
 
 def dedupe_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -245,9 +284,10 @@ def dedupe_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     rows = packed(docs, doc=F.col(doc_id), text=F.col(text), text_hash=F.xxhash64(text))
     texts = rows.where("text IS NOT NULL").select(*DOCUMENT, "text")
-    lines = stored(_line_table(texts, min_words, near_words), "lines")
+    with batches_of(docs.sparkSession, BATCH_TEXTS):
+        lines = stored(_line_table(texts, min_words, near_words), "lines")
     distinct = stored(lines.groupBy("h").agg(
-        F.min(F.struct("place", "n", "marks")).alias("first"), F.count("*").alias("times")).select("h", "first.*", "times"),
+        F.min(F.struct("place", "n", "sketch", "marks")).alias("first"), F.count("*").alias("times")).select("h", "first.*", "times"),
         "distinct-lines")
     near = stored(_near_copies(texts, distinct), "near-lines").withColumn("near", F.lit(True))
     repeated = distinct.select("h", "times", F.col("place").alias("first")).join(near, "h", "left").where("times > 1 OR near")

@@ -126,6 +126,14 @@ def test_line_dedup_lets_long_lines_differ_by_one_word_in_twenty(spark):
     assert dict(rows_of(dedupe_lines(docs))) == expected
 
 
+def test_line_dedup_finds_the_one_near_copy_among_many_lines_that_share_a_passage(spark):
+    passage = [f"passage{i}" for i in range(75)]
+    lines = [passage[:40] + [f"own{i}x{j}" for j in range(5)] + passage[40:] for i in range(300)]
+    copies = [line[:at] + ["other"] + line[at + 1:] for at, line in enumerate(lines[200:230])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines + copies)], "doc_id long, text string")
+    assert {i for i, text in rows_of(dedupe_lines(docs)) if not text} == set(range(300, 330))
+
+
 def test_ngram_join_finds_the_links_of_brute_force(docs):
     def grams(text):
         w = (text or "").split()
