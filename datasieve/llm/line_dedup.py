@@ -251,7 +251,9 @@ def _shared(keys: DataFrame) -> DataFrame:
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that are near copies of an earlier line."""
-    likely = stored(_shared(distinct.select("h", "n", "sketch", "place", F.explode("marks").alias("key"))), "likely-lines")
+    # Most marks are of one line only, so the rest of a line joins those that are left.
+    shared = _shared(distinct.select("h", F.explode("marks").alias("key")))
+    likely = stored(shared.join(distinct.select("h", "n", "sketch", "place"), "h"), "likely-lines")
     with batches_of(docs.sparkSession, BATCH_TEXTS):
         lines = stored(_likely_lines(docs, likely.select("h", "place").distinct()), "read-lines")
     edits = _edits("n", "first_n")
