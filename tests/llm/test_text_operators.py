@@ -4,13 +4,15 @@ import base64
 import os
 import random
 import re
+import uuid
 from collections import Counter
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from datasieve.llm import byte_bpe
+import corpus_pipeline
+from datasieve.llm import byte_bpe, common
 from datasieve.llm.byte_bpe import ByteBpe, decoder, tokenize
 from datasieve.llm.host_rules import host_rules
 from datasieve.llm.line_dedup import dedupe_lines
@@ -208,3 +210,14 @@ def test_bpe_forgets_long_words_before_they_fill_the_memory(monkeypatch):
         text = "".join(rnd.choices("漢字仮名交文", k=2000))
         assert bpe.decode(bpe.encode_all([text])[0]).decode() == text
         assert sum(map(len, bpe.runs.values())) < 300_000
+
+def test_the_pipeline_leaves_no_table_but_its_result(spark, scratch, monkeypatch):
+    rnd = random.Random(4)
+    texts = [" ".join(f"w{rnd.randrange(900)}" for _ in range(80)) for _ in range(40)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/documents.parquet")
+    monkeypatch.setattr(common, "work_dir", lambda spark, name: f"{scratch}/work/{name}-{uuid.uuid4().hex}")
+    found = corpus_pipeline.run(spark, scratch)
+    assert len(os.listdir(f"{scratch}/work")) == 1
+    assert found.where("decodes").count() == found.count() > 0
