@@ -3,272 +3,159 @@
 Equal lines are found by their hash. Near copies may differ by one word in
 twenty (added, dropped or exchanged), and by one word at least.
 
-Short lines, one word apart, are found through their deletion neighbourhood:
-each line emits a key for itself without each of its words, and for itself as it
-is; lines that differ by one edit share such a key. Only lines that share their first
-or last half with another go that far, as one edit leaves one of them intact.
-
-Long lines are found through their runs of three words. An edit changes three runs at
-most, so of the runs two near copies have, in one fixed order, the first they share is
-among the first 3 * edits + 1 of each. These few are a line's marks, and no near copy is missed.
-
-Lines are compared with the earliest line of each key and mark first, which settles all
-short lines and most copies of long ones. Long lines without a match there are compared with every
-earlier line that shares a mark, is about as long and has about the same words by a
-sketch of 64 bits. What is left is verified by the edit distance of the whole lines, with
-one character standing for each word.
+A line's marks are hashes of which it shares one at least with each near copy:
+
+* Of a line that allows one edit, each mark leaves out a quarter. Lines that share one are
+  compared through keys that leave out one word of that quarter, or name a place where a word
+  could be added, so that the earliest line of each key settles all others.
+* Of a line that allows more, k edits leave one of k + 1 pieces intact, and for some piece as
+  many edits at most lie before it as there are pieces before it, and likewise behind. So it has moved by a few words
+  at most, counted from the nearer end, and marks of a few windows in each piece are enough.
+* The longest lines have too many pieces. Their marks are runs of words: those two near
+  copies share first, in one fixed order, are among the first few of each.
+
+Lines that share a mark of the last two kinds are compared by the edit distance of the whole lines, with one
+character standing for each word, until an earlier near copy is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .collocations import TABLE_BITS, code_table
-from .common import batches_of, bind, packed, stored, with_results
+from .common import bind, packed, stored, with_results, words_of
 
 #: A row's identity: its id, and its text's hash where an id repeats.
 DOCUMENT = ["doc", "text_hash"]
 #: So many words of a line allow one edit; lines of twice as many are long.
 WORDS_PER_EDIT = 20
 LONG = 2 * WORDS_PER_EDIT
-#: Words in a run, and bits of its place in the order of runs.
-RUN, RUN_BITS = 3, np.uint64(40)
-#: A word's code ends in its length in bytes, up to this one.
-LONGEST_WORD = 15
-#: Texts a task is handed at a time, words it works on at a time, and words whose codes a worker remembers.
-BATCH_TEXTS, BATCH_WORDS, REMEMBERED = 1000, 1 << 18, 300_000
-#: Where a line's number joins its text's hash, in the bits that a table of codes looks at.
-PLACE_SHIFT = 64 - TABLE_BITS
-
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-_MIX = np.random.default_rng(17).integers(0, 1 << 63, 3, np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def _mixed(codes: np.ndarray, salt) -> np.ndarray:
-    """Codes scattered over 64 bits, differently for each salt."""
-    codes = (codes + np.asarray(salt).astype(np.uint64) * _MIX[0]) * _MIX[1]
-    return (codes ^ (codes >> np.uint64(32))) * _MIX[2]
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count, base)]))
-
-
-class Lines:
-    """The lines of some texts: word codes in a row, with a 0 behind each line."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.ends = np.flatnonzero(codes == 0)
-        self.starts = np.concatenate([[0], self.ends[:-1] + 1])
-        self.sizes = self.ends - self.starts
-        longest = int(self.sizes.max(initial=0)) + 1
-        self.up, self.down = _powers(_STEP, longest), _powers(_BACK, longest)
-        places = np.arange(len(codes)) - np.repeat(self.starts, self.sizes + 1)
-        # sums[i] adds up all words before i, each times a power of its place in its line.
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * self.up[places])])
-
-    def part(self, lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the words from ``start`` to ``end`` of these lines, wherever in the line they stand."""
-        at = self.starts[lines]
-        return (self.sums[at + end] - self.sums[at + start]) * self.down[start]
-
-    def hashes(self) -> np.ndarray:
-        every = np.arange(len(self.ends))
-        return _mixed(self.part(every, np.zeros_like(self.sizes), self.sizes), self.sizes)
-
-    def halves(self, lines: np.ndarray) -> np.ndarray:
-        """Hashes of the first and last half of these lines, as a partner of equal length and of one word less sees them."""
-        found = []
-        for less in (0, 1):
-            size = self.sizes[lines] - less
-            none, first = np.zeros_like(size), size // 2
-            found += [_mixed(self.part(lines, none, first), 2 * size),
-                      _mixed(self.part(lines, first + less, size + less), 2 * size + 1)]
-        return np.stack(found, axis=1)
-
-    def runs(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first runs of these lines, as many as near copies need to share one, and how many of each line.
-
-        Runs of long words come first, as fewer lines share them by chance; then their hash decides.
-        """
-        if not len(lines):
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
-        count = self.sizes[lines] - RUN + 1
-        at = np.arange(count.sum()) + np.repeat(self.starts[lines] - np.cumsum(count) + count, count)
-        c = self.codes
-        hashes = _mixed((c[at] * _STEP + c[at + 1]) * _STEP + c[at + 2], 3) >> (np.uint64(68) - RUN_BITS)
-        length = c & np.uint64(LONGEST_WORD)
-        shortness = (np.uint64(RUN * LONGEST_WORD) - length[at] - length[at + 1] - length[at + 2]) // np.uint64(RUN)
-        owner = np.repeat(np.arange(len(lines), dtype=np.uint64), count)
-        ordered = np.sort((owner << RUN_BITS) | (shortness << (RUN_BITS - np.uint64(4))) | hashes)
-        ordered = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
-        owner = (ordered >> RUN_BITS).astype(np.int64)
-        place = np.arange(len(ordered)) - np.searchsorted(owner, np.arange(len(lines)))[owner]
-        kept = place <= RUN * (self.sizes[lines] // WORDS_PER_EDIT)[owner]
-        return _mixed(ordered[kept] & ((np.uint64(1) << RUN_BITS) - np.uint64(1)), 4), np.bincount(owner[kept], minlength=len(lines))
-
-    def sketches(self) -> np.ndarray:
-        """64 bits for each line, one of which each word turns over: an edit changes two at most."""
-        bits = np.where(self.codes == 0, np.uint64(0), np.uint64(1) << (self.codes >> np.uint64(58)))
-        return np.bitwise_xor.reduceat(bits, self.starts)
-
-    def neighbourhood(self, line: int) -> np.ndarray:
-        """One key for each word of a line left out, and one for each place where a word could be added.
-
-        Keys name the place of the edit: lines sharing one are one edit apart, or equal.
-        """
-        start, size = self.starts[line], self.sizes[line]
-        before = self.sums[start:start + size + 1] - self.sums[start]
-        without = before[:-1] + (before[-1] - before[1:]) * _BACK
-        return np.concatenate([_mixed(without, np.arange(size)), _mixed(np.repeat(before[-1], size + 1), np.arange(size + 1))])
-
-    def signs(self, line: int) -> str:
-        """One character for each word, chosen by its code from the planes above the first."""
-        words = self.codes[self.starts[line]:self.ends[line]]
-        return ((words >> np.uint64(20)) % np.uint64(0xF0000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
-
-
-def _read(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[tuple[Lines, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Lines of some rows at a time, the rows, and for each line its row and number; of ``wanted`` places only, if given."""
-    known = {b"\xff": 0}
-    for batch in batches:
-        texts, hashes = batch.column("text"), batch.column("text_hash").to_numpy().view(np.uint64)
-        start, held, numbers, size = 0, [], [], 0
-        for i in range(len(texts)):
-            text = texts[i].as_py().encode()
-            every = np.arange(text.count(b"\n") + 1)
-            if wanted is not None:
-                every = every[wanted.value.holds(hashes[i] ^ (every.astype(np.uint64) << np.uint64(PLACE_SHIFT)))]
-                parts = text.split(b"\n") if len(every) else []
-                text = b"\n".join([parts[n] for n in every])
-            words = (text + b"\n").replace(b"\n", b" \xff ").split() if len(every) else []
-            if len(known) > REMEMBERED:
-                known = {b"\xff": 0}
-            for w in set(words).difference(known):
-                known[w] = xxhash.xxh3_64_intdigest(w) & ~LONGEST_WORD | min(len(w), LONGEST_WORD)
-            held.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
-            numbers.append(every)
-            size += len(words)
-            if size >= BATCH_WORDS or i == len(texts) - 1:
-                if size:
-                    rows = np.repeat(np.arange(len(held)), [len(n) for n in numbers])
-                    yield Lines(np.concatenate(held)), batch.slice(start, len(held)), rows, np.concatenate(numbers)
-                start, held, numbers, size = i + 1, [], [], 0
-
-
-def _listed(values: list[np.ndarray]) -> pa.Array:
-    """Arrays of codes as one column of lists."""
-    ends = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    every = np.concatenate([*values, np.empty(0, np.uint64)]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(every))
-
-
-def _place(rows: pa.RecordBatch, at: np.ndarray, numbers: np.ndarray) -> dict:
-    return {c: rows.column(c).take(pa.array(at)) for c in DOCUMENT} | {"line_no": pa.array(numbers, pa.int32())}
+#: Lines that allow so many edits are marked by runs of so many words.
+MANY_EDITS, RUN = 20, 5
+#: Parts of a short line, one of which each of its marks leaves out.
+PARTS = 4
+#: Places of which two rows, one of them moved by up to so many words, always have one in common.
+RULERS = {0: (0,), 1: (0, 1), 3: (0, 1, 3), 6: (0, 1, 4, 6), 9: (0, 1, 2, 6, 9)}
 
 
-def _line_table(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
-    """The lines of at least ``min_words`` words: place, hash and number of words; from ``near_words`` on marks.
+def _windows(edits: int) -> list[tuple[int, int, int]]:
+    """Piece, start (as ``slice`` counts, from the nearer end) and length of each window that marks a line of so many edits."""
+    size = edits * WORDS_PER_EDIT // (edits + 1)
+    found = []
+    for piece in range(edits + 1):
+        before, behind = piece, edits - piece
+        ruler = next(r for most, r in RULERS.items() if min(before, behind) <= most)
+        start = before * size + 1 if before <= behind else -(behind + 1) * size
+        found += [(piece, start + at, size - ruler[-1]) for at in ruler]
+    return found
+
+
+def _shared_size(n: Column) -> Column:
+    """The size by which short lines of about as many words are cut into parts."""
+    return n - F.when(n < 12, 0).when(n < 20, n % 2).otherwise(n % 4)
+
+
+def _parts(words: Column, n: Column, near_words: int, with_rest: bool) -> Column:
+    """Each part of a line, as partners one edit away see it: the mark of all other words and, if asked for, the part's own.
 
-    Marks are hashes of which a line shares one at least with each of its near copies.
+    ``longest`` tells that no partner in view is shorter.
     """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines, rows, at, numbers in _read(batches):
-            kept = np.flatnonzero(lines.sizes >= max(min_words, 1))
-            able = kept[lines.sizes[kept] >= near_words]
-            short, long = able[lines.sizes[able] <= LONG], able[lines.sizes[able] >= LONG]
-            runs, each = lines.runs(long)
-            owner = np.concatenate([np.repeat(short, 4), np.repeat(long, each)])
-            marks = np.concatenate([lines.halves(short).ravel(), runs])[np.argsort(owner, kind="stable")]
-            counts = np.bincount(owner, minlength=len(lines.sizes))[kept]
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.record_batch(_place(rows, at[kept], numbers[kept]) | {
-                "h": lines.hashes()[kept].view(np.int64), "n": pa.array(lines.sizes[kept], pa.int32()),
-                "sketch": lines.sketches()[kept].view(np.int64),
-                "marks": pa.ListArray.from_arrays(pa.array(ends), pa.array(marks.view(np.int64)))})
-
-    kind = docs.schema["doc"].dataType.simpleString()
-    found = docs.mapInArrow(measure, f"doc {kind}, text_hash long, line_no int, h long, n int, sketch long, marks array<long>")
-    return found.select(F.struct(*DOCUMENT, "line_no").alias("place"), "h", "n", "sketch", "marks")
+    # Words before and behind each part, by the size that cuts the line.
+    cuts = F.expr("array(" + ", ".join("array(" + ", ".join(
+        f"({part}, {part * size // PARTS}, {size - (part + 1) * size // PARTS})" for part in range(PARTS)) + ")"
+        for size in range(LONG)) + ")")
+    own, shorter = _shared_size(n), _shared_size(n - 1)
+    sizes = F.filter(F.array(F.when(n < LONG, own), F.when((n > near_words) & ((n == LONG) | (shorter != own)), shorter)),
+                     lambda s: s.isNotNull())
+
+    def part(size: Column, cut: Column) -> Column:
+        mark = F.xxhash64(size, cut["col1"], F.slice(words, F.lit(1), cut["col2"]), F.slice(words, n - cut["col3"] + 1, cut["col3"]))
+        return F.struct(mark.alias("mark"), F.slice(words, cut["col2"] + 1, n - cut["col3"] - cut["col2"]).alias("rest"),
+                        ((size != own) | (n == LONG)).alias("longest")) if with_rest else mark
+
+    return F.flatten(F.transform(sizes, lambda s: F.transform(F.get(cuts, s), lambda cut: part(s, cut))))
+
+
+def _long_marks(words: Column, n: Column) -> Column:
+    """The marks of a line for partners that may be more than one edit away."""
+    windows = F.expr("array(" + ", ".join(
+        f"array({', '.join(map(str, _windows(edits)))})" for edits in range(2, MANY_EDITS)) + ")")
+    most = F.floor(n / WORDS_PER_EDIT).cast("int")
+    # A partner may be so much shorter that it allows one edit less.
+    edits = F.filter(F.array(most, F.when(n - most + 1 < most * WORDS_PER_EDIT, most - 1)), lambda e: (e >= 2) & (e < MANY_EDITS))
+    pieces = F.flatten(F.transform(edits, lambda e: F.transform(F.get(windows, e - 2), lambda w: F.xxhash64(
+        e, w["col1"], F.slice(words, w["col2"], w["col3"])))))
+    runs = F.transform(F.sequence(F.lit(0), n - RUN), lambda i: F.xxhash64(*[F.get(words, i + at) for at in range(RUN)]))
+    return F.when(most < MANY_EDITS, pieces).otherwise(
+        F.concat(pieces, F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), most * RUN + 1)))
 
 
-def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Signs and, of short lines, neighbourhood of the lines in ``wanted`` (h, place)."""
-    line_no = F.shiftleft(F.col("place.line_no").cast("long"), PLACE_SHIFT)
-    table = code_table(wanted.select(F.col("place.text_hash").bitwiseXOR(line_no).alias("code")))
+def _line_table(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
+    """The lines of at least ``min_words`` words: place, hash and number of words; from ``near_words`` on marks."""
+    def marks(w: Column, n: Column) -> Column:
+        short = _parts(w, n, near_words, with_rest=False)
+        return (F.when(n < near_words, F.array().cast("array<bigint>")).when(n < LONG, short)
+                .when(n == LONG, F.concat(short, _long_marks(w, n))).otherwise(_long_marks(w, n)))
+
+    def measured(line: Column, i: Column) -> Column:
+        return bind(words_of(line), lambda w: F.struct(
+            i.alias("line_no"), F.xxhash64(w).alias("h"), F.size(w).alias("n"), marks(w, F.size(w)).alias("marks")))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines, rows, at, numbers in _read(batches, table):
-            hashes = lines.hashes()
-            kept = np.flatnonzero(lines.sizes)
-            none = np.empty(0, np.uint64)
-            yield pa.record_batch(_place(rows, at[kept], numbers[kept]) | {
-                "h": hashes[kept].view(np.int64), "n": pa.array(lines.sizes[kept], pa.int32()),
-                "signs": pa.array([lines.signs(i) for i in kept], pa.string()),
-                "keys": _listed([lines.neighbourhood(i) if lines.sizes[i] <= LONG else none for i in kept])})
+    lines = F.filter(F.transform(F.split("text", "\n"), measured), lambda x: x["n"] >= max(min_words, 1))
+    return docs.select(*DOCUMENT, F.inline(lines)).select(F.struct(*DOCUMENT, "line_no").alias("place"), "h", "n", "marks")
 
-    kind = docs.schema["doc"].dataType.simpleString()
-    found = docs.mapInArrow(read, f"doc {kind}, text_hash long, line_no int, h long, n int, signs string, keys array<long>")
-    found = found.select("h", "n", "signs", "keys", F.struct(*DOCUMENT, "line_no").alias("found_at"))
-    return found.join(wanted, "h").where(F.col("found_at").eqNullSafe(F.col("place"))).drop("found_at")
 
+def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (h, n, place, shared) with the ``words`` of each line."""
+    of_doc = wanted.groupBy(F.col("place.doc").alias("of_doc"), F.col("place.text_hash").alias("of_hash")).agg(
+        F.collect_list(F.struct("h", "n", "place", "shared")).alias("wanted"))
+    same = F.col("doc").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_hash"))
+    found = bind(F.split("text", "\n"), lambda parts: F.transform("wanted", lambda w: F.struct(
+        *[w[c].alias(c) for c in ("h", "n", "place", "shared")], words_of(F.get(parts, w["place"]["line_no"])).alias("words"))))
+    return docs.join(of_doc, same).select(F.inline(found))
 
-def _with_first(keys: DataFrame) -> DataFrame:
-    """Each line (h, place, key) beside the earliest line that shares a key: ``h`` and ``first``."""
-    first = keys.groupBy("key").agg(F.min(F.struct("place", "h")).alias("first"))
-    return keys.join(first, "key").where("first.place < place").select("h", F.col("first.h").alias("first")).distinct()
 
+def _signs(words: Column) -> Column:
+    """One character for each word, chosen by its hash from the planes above the first."""
+    code = lambda w: F.concat(F.lit("000"), F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
-def _edits(n: str, other: str) -> Column:
-    """The edits that near copies of so many words may be apart."""
-    return F.greatest(F.lit(1), F.floor(F.least(n, other) / WORDS_PER_EDIT)).cast("int")
 
+def _one_edit_away(lines: DataFrame, near_words: int) -> DataFrame:
+    """Hashes of the lines that are one edit away from an earlier one."""
+    def keys(p: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(p["rest"]))
+        without = F.transform(F.filter(places, lambda i: i < F.size(p["rest"])), lambda i: F.xxhash64(
+            p["mark"], i, F.slice(p["rest"], F.lit(1), i), F.slice(p["rest"], i + 2, F.size(p["rest"]))))
+        return F.when(p["longest"], without).otherwise(F.concat(without, F.transform(places, lambda i: F.xxhash64(p["mark"], i, p["rest"]))))
 
-def _with_earlier(lines: DataFrame, marks: DataFrame) -> DataFrame:
-    """``lines`` (h, n, sketch, place, key) beside every earlier line of ``marks`` that shares a key and may be a near copy."""
-    earlier = marks.select("key", *[F.col(c).alias(f"first_{c}") for c in ("h", "n", "sketch", "place")])
-    edits = _edits("n", "first_n")
-    return lines.join(earlier, "key").where(
-        (F.col("first_place") < F.col("place")) & (F.abs(F.col("n") - F.col("first_n")) <= edits)
-        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("first_sketch"))) <= 2 * edits)
-    ).select("h", F.col("first_h").alias("first")).distinct()
+    parts = F.filter(_parts(F.col("words"), F.col("n"), near_words, with_rest=True), lambda p: F.array_contains("shared", p["mark"]))
+    keyed = lines.where(F.col("n") <= LONG).select("h", "place", F.explode(F.flatten(F.transform(parts, keys))).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    return keyed.join(first.select("key", "first"), "key").where("first < place").select("h")
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """Those rows whose ``key`` several different lines have."""
-    several = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high").select("key")
-    return keys.join(several, "key", "left_semi")
+def _more_edits_away(lines: DataFrame) -> DataFrame:
+    """Hashes of the long lines that are near copies of an earlier one."""
+    marked = stored(lines.where(F.col("n") >= LONG).select("h", "n", "place", _signs(F.col("words")).alias("signs"), "shared"), "long-lines")
+    marked = marked.withColumn("key", F.explode("shared")).drop("shared")
+    earlier = marked.select("key", *[F.col(c).alias(f"first_{c}") for c in ("n", "place", "signs")])
+    edits = F.floor(F.least("n", "first_n") / WORDS_PER_EDIT).cast("int")
+    # A semi join stops at the first near copy, so large groups of them form no pairs.
+    return marked.join(earlier, (marked["key"] == earlier["key"]) & (F.col("first_place") < F.col("place"))
+                       & (F.abs(F.col("n") - F.col("first_n")) <= edits)
+                       & (F.call_function("levenshtein", F.col("signs"), F.col("first_signs"), edits) >= 0), "left_semi").select("h")
 
 
-def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_copies(docs: DataFrame, lines: DataFrame, distinct: DataFrame, near_words: int) -> DataFrame:
     """Hashes of the distinct lines that are near copies of an earlier line."""
-    # Most marks are of one line only, so the rest of a line joins those that are left.
-    shared = _shared(distinct.select("h", F.explode("marks").alias("key")))
-    likely = stored(shared.join(distinct.select("h", "n", "sketch", "place"), "h"), "likely-lines")
-    with batches_of(docs.sparkSession, BATCH_TEXTS):
-        lines = stored(_likely_lines(docs, likely.select("h", "place").distinct()), "read-lines")
-    edits = _edits("n", "first_n")
-
-    def near(pairs: DataFrame) -> DataFrame:
-        earlier = lines.select(*[F.col(c).alias(f"first_{c}") for c in ("n", "signs")], F.col("h").alias("first"))
-        return pairs.join(lines.select("h", "n", "signs"), "h").join(earlier, "first").where(
-            (F.abs(F.col("n") - F.col("first_n")) <= edits)
-            & (F.call_function("levenshtein", F.col("signs"), F.col("first_signs"), edits) >= 0)).select("h").distinct()
-
-    keys = stored(_shared(lines.select("h", "place", F.explode("keys").alias("key"))), "shared-keys")
-    marks = likely.where(F.col("n") >= LONG).select("h", "n", "sketch", "place", "key")
-    found = stored(near(_with_first(keys).union(_with_first(marks)).distinct()), "near-copies")
-    # The earliest line with a mark may differ too much where another doesn't.
-    return found.union(near(_with_earlier(marks.join(found, "h", "left_anti"), marks)))
+    # Both uses of the marks read the same exchange.
+    marks = lines.select("h", F.explode("marks").alias("key")).repartition("key")
+    several = marks.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high").select("key")
+    shared = stored(marks.join(several, "key", "left_semi").groupBy("h").agg(F.collect_set("key").alias("shared")), "shared-marks")
+    likely = stored(_likely_lines(docs, shared.join(distinct.select("h", "n", "place"), "h")), "likely-lines")
+    return _one_edit_away(likely, near_words).union(_more_edits_away(likely)).distinct()
 
 
 def dedupe_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -286,12 +173,10 @@ def dedupe_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     rows = packed(docs, doc=F.col(doc_id), text=F.col(text), text_hash=F.xxhash64(text))
     texts = rows.where("text IS NOT NULL").select(*DOCUMENT, "text")
-    with batches_of(docs.sparkSession, BATCH_TEXTS):
-        lines = stored(_line_table(texts, min_words, near_words), "lines")
+    lines = stored(_line_table(texts, min_words, near_words), "lines")
     distinct = stored(lines.groupBy("h").agg(
-        F.min(F.struct("place", "n", "sketch", "marks")).alias("first"), F.count("*").alias("times")).select("h", "first.*", "times"),
-        "distinct-lines")
-    near = stored(_near_copies(texts, distinct), "near-lines").withColumn("near", F.lit(True))
+        F.min("place").alias("place"), F.first("n").alias("n"), F.count("*").alias("times")), "distinct-lines")
+    near = stored(_near_copies(texts, lines, distinct, near_words), "near-lines").withColumn("near", F.lit(True))
     repeated = distinct.select("h", "times", F.col("place").alias("first")).join(near, "h", "left").where("times > 1 OR near")
     removed = (lines.select("place", "h").join(repeated, "h").where("near OR place != first")
                .groupBy(F.col("place.doc").alias("of_doc"), F.col("place.text_hash").alias("of_hash"))

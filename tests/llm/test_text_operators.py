@@ -136,6 +136,11 @@ def test_line_dedup_finds_the_one_near_copy_among_many_lines_that_share_a_passag
     assert {i for i, text in rows_of(dedupe_lines(docs)) if not text} == set(range(300, 330))
 
 
+def test_line_dedup_needs_no_python_workers(docs, monkeypatch):
+    monkeypatch.setattr(type(docs), "mapInArrow", None)
+    assert dedupe_lines(docs).count() == docs.count()
+
+
 def test_ngram_join_finds_the_links_of_brute_force(docs):
     def grams(text):
         w = (text or "").split()
